@@ -24,6 +24,11 @@ def outcome_counts(actual: str = LABEL, predicted: str = "predicted") -> list[Co
     ]
 
 
+def share_right() -> Column:
+    """Accuracy as an aggregate over rows; null without rows."""
+    return F.avg((F.col("predicted") == F.col(LABEL)).cast("int"))
+
+
 def summed_outcomes() -> list[Column]:
     """The four confusion counts of rows that already hold counts."""
     return [F.coalesce(F.sum(outcome), F.lit(0)).alias(outcome) for outcome in OUTCOMES]

@@ -1,0 +1,89 @@
+"""The random-forest member: fitted by MLlib, and turned into the ensemble's node table."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from petrichor.columns import DAY_KEY, LABEL, MODEL_INPUTS
+from petrichor.defaults import SEED
+from petrichor.models.scoring import input_vector
+from petrichor.models.trees import LEAF, Trees
+from petrichor.sources.workspace import scratch_folder, shared_root
+
+MIN_PARTITIONS = 8
+MAX_PARTITION_ROWS = 200_000
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The parameters of a forest of bootstrapped Gini trees that try √inputs per split."""
+
+    n_estimators: int = 300
+    max_depth: int = 10
+    seed: int = SEED
+
+
+def fit_forest(training: DataFrame, weight: Column, settings: ForestSettings) -> Trees:
+    """Fit the forest on all given rows."""
+    model = fit_mllib_forest(training, weight, settings)
+    nodes = forest_nodes(training.sparkSession, model)
+    return Trees.from_nodes(nodes.toArrow().to_pandas(), MODEL_INPUTS)
+
+
+def fit_mllib_forest(
+    training: DataFrame, weight: Column, settings: ForestSettings
+) -> RandomForestClassificationModel:
+    """The forest as an MLlib model over the vector column ``features``."""
+    shared_root(training.sparkSession)
+    n_rows = training.count()
+    if not n_rows:
+        raise ValueError("There are no feature rows to train on")
+    # Bootstrap draws follow partition and row order, so both are derived from the rows themselves.
+    rows = (
+        training.repartition(max(MIN_PARTITIONS, math.ceil(n_rows / MAX_PARTITION_ROWS)), *DAY_KEY)
+        .sortWithinPartitions(*DAY_KEY)
+        .select(
+            array_to_vector(input_vector(training, MODEL_INPUTS)).alias("features"),
+            weight.alias("weight"),
+            LABEL,
+        )
+    )
+    return RandomForestClassifier(
+        labelCol=LABEL,
+        weightCol="weight",
+        numTrees=settings.n_estimators,
+        maxDepth=settings.max_depth,
+        impurity="gini",
+        featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
+        seed=settings.seed,
+    ).fit(rows)
+
+
+def forest_nodes(spark: SparkSession, model: RandomForestClassificationModel) -> DataFrame:
+    """The model's node table. MLlib exposes its nodes to Python only through its saved form."""
+    path = f"{scratch_folder(spark)}/forest"
+    model.save(path)
+    is_split = F.col("leftChild") >= 0
+    dry, rain = F.col("impurityStats")[0], F.col("impurityStats")[1]
+    name = F.get(F.lit(list(MODEL_INPUTS)), F.col("split.featureIndex"))
+    threshold = F.get("split.leftCategoriesOrThreshold", 0)
+    return (
+        spark.read.parquet(f"{path}/data")
+        .select("treeID", "nodeData.*")
+        .select(
+            F.col("treeID").alias("tree_no"),
+            F.col("id").alias("node_no"),
+            F.when(is_split, name).otherwise(LEAF).alias("split_feature"),
+            F.when(is_split, threshold).otherwise(0.0).alias("split_at"),
+            F.col("leftChild").alias("left_no"),
+            F.col("rightChild").alias("right_no"),
+            F.when(is_split, 0.0).otherwise(rain / (dry + rain)).alias("leaf_value"),
+            (dry + rain).alias("cover"),
+            F.when(is_split, F.col("gain") * (dry + rain)).otherwise(0.0).alias("gain"),
+        )
+    )

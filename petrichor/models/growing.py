@@ -1,0 +1,211 @@
+"""Boosting arithmetic on the rows of one task: binning, split search and Newton leaf values.
+
+Gains and leaf values follow Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (2016).
+While it is being fitted, a tree is a complete binary heap. Its *shape* is a 2 x splits array of
+input positions and cut bins, and its bottom level is a row of *slots*. A node that does not split
+has the cut ``NO_SPLIT`` and so hands all its rows to its leftmost slot.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from petrichor.defaults import SEED
+from petrichor.models.trees import Trees, sigmoid
+
+N_BINS = 255
+NO_SPLIT = N_BINS - 1
+
+_EDGE_GRID = 2.0**-20
+_MIN_GAIN = 1e-6
+_MIN_HESSIAN = 1e-3
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """The parameters of one booster.
+
+    ``subsample`` and ``colsample_bytree`` are the shares of rows and inputs drawn for each tree.
+    Above ``early_stopping_above`` training rows, ``validation_share`` of them is held out, and
+    boosting ends once ``patience`` trees in a row have not lowered their loss.
+    """
+
+    n_estimators: int = 200
+    learning_rate: float = 0.05
+    max_depth: int = 5
+    subsample: float = 1.0
+    colsample_bytree: float = 1.0
+    min_child_weight: float = 1.0
+    min_leaf_rows: int = 1
+    l2_penalty: float = 1.0
+    early_stopping_above: int | None = None
+    validation_share: float = 0.1
+    patience: int = 10
+    seed: int = SEED
+
+
+def quantile_edges(matrix: np.ndarray) -> np.ndarray:
+    """Upper edges of equally filled bins, as inputs x edges.
+
+    Edges lie between the points of a fine grid, so that values which differ only by floating-point
+    noise fall into the same bin.
+    """
+    ranks = np.arange(1, N_BINS) * len(matrix) // N_BINS
+    return (np.rint(np.sort(matrix.T)[:, ranks] / _EDGE_GRID) + 0.5) * _EDGE_GRID
+
+
+def to_bins(matrix: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Bin numbers, as inputs x rows."""
+    return np.array([np.searchsorted(*pair) for pair in zip(edges, matrix.T)], dtype=np.uint8)
+
+
+def slots_of(bins: np.ndarray, shape: np.ndarray) -> np.ndarray:
+    """The slot in which each row ends up, resolved bottom-up with whole-array byte operations."""
+    n_slots = shape.shape[1] + 1
+    goes_right = (bins[shape[0]] > shape[1, :, None]).view(np.uint8)
+    slots = np.arange(n_slots, dtype=np.min_scalar_type(n_slots - 1))[:, None]
+    while (width := len(slots) // 2) > 0:
+        left, right = slots[0::2], slots[1::2]
+        slots = left + goes_right[width - 1 : 2 * width - 1] * (right - left)
+    return slots[0].astype(np.intp)
+
+
+def newton_values(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """Shrunken leaf values from gradient and Hessian sums, which lie along the next-to-last axis."""
+    curvature = np.maximum(sums[..., 1, :] + settings.l2_penalty, _MIN_HESSIAN)
+    return -settings.learning_rate * sums[..., 0, :] / curvature
+
+
+@dataclass
+class Learner:
+    """One booster's view of a block of rows. Rows of weight 0 are not trained on."""
+
+    settings: BoostingSettings
+    usable_inputs: np.ndarray
+    bins: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+    margins: np.ndarray
+    block_no: int = 0
+
+    def propose(self, tree_no: int) -> np.ndarray:
+        """The shape that best fits these rows' current errors."""
+        gradient, hessian = self._derivatives(tree_no)
+        n_drawn = max(1, int(self.settings.colsample_bytree * len(self.usable_inputs)))
+        drawn = np.sort(self._random(tree_no, 0).permutation(self.usable_inputs)[:n_drawn])
+        rows = np.flatnonzero(hessian)
+        shape = _grow(self.bins[drawn].take(rows, axis=1), gradient[rows], hessian[rows], self.settings)
+        shape[0] = drawn[shape[0]]
+        return shape
+
+    def step(self, tree_no: int, shape: np.ndarray, stride: float = 1.0) -> np.ndarray:
+        """Move the margins by these rows' own leaf values; return the 2 x slots sums behind them."""
+        slots = slots_of(self.bins, shape)
+        n_slots = shape.shape[1] + 1
+        sums = np.array([np.bincount(slots, part, n_slots) for part in self._derivatives(tree_no)])
+        self.margins = self.margins + (stride * newton_values(sums, self.settings))[slots]
+        return sums
+
+    def add(self, shape: np.ndarray, values: np.ndarray) -> None:
+        """Move the margins by a finished tree."""
+        self.margins = self.margins + values[slots_of(self.bins, shape)]
+
+    def held_out_loss(self) -> float:
+        """Summed log loss of the rows that are not trained on."""
+        held_out = self.weights == 0
+        margins = self.margins[held_out]
+        return float(np.logaddexp(0, np.where(self.labels[held_out], -margins, margins)).sum())
+
+    def _derivatives(self, tree_no: int) -> tuple[np.ndarray, np.ndarray]:
+        weights = self.weights
+        if self.settings.subsample < 1:
+            weights = weights * (self._random(tree_no, 1).random(len(weights)) < self.settings.subsample)
+        probability = sigmoid(self.margins)
+        return weights * (probability - self.labels), weights * probability * (1 - probability)
+
+    def _random(self, tree_no: int, stream: int) -> np.random.Generator:
+        return np.random.default_rng([self.settings.seed, self.block_no, tree_no, stream])
+
+
+def _grow(
+    bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, settings: BoostingSettings
+) -> np.ndarray:
+    """Choose splits greedily from histograms, whose cells are ``gradient + hessian * 1j``."""
+    n_inputs, n_rows = bins.shape
+    cells = np.add(bins.T, np.arange(n_inputs, dtype=np.uint16) * N_BINS, order="C")
+    derivatives = gradient + 1j * hessian
+    counts_rows = settings.min_leaf_rows > 1
+
+    def histogram(rows: np.ndarray) -> np.ndarray:
+        index = cells.take(rows, axis=0).ravel().astype(np.intp)
+        layers = np.zeros((1 + counts_rows, n_inputs * N_BINS), dtype=complex)
+        np.add.at(layers[0], index, derivatives[rows].repeat(n_inputs))
+        if counts_rows:
+            layers[1] = np.bincount(index, minlength=layers.shape[1])
+        return layers.reshape(-1, n_inputs, N_BINS)
+
+    shape = np.zeros((2, 2**settings.max_depth - 1), dtype=np.uint8)
+    shape[1] = NO_SPLIT
+    all_rows = np.arange(n_rows)
+    open_nodes = [(0, all_rows, histogram(all_rows))]
+    while open_nodes:
+        node, rows, sums = open_nodes.pop()
+        if (split := _best_split(sums, settings)) is None:
+            continue
+        shape[:, node] = split
+        if 2 * node + 1 < shape.shape[1]:
+            goes_right = bins[split[0], rows] > split[1]
+            children = (2 * node + 1, rows[~goes_right]), (2 * node + 2, rows[goes_right])
+            smaller, larger = sorted(children, key=lambda child: len(child[1]))
+            smaller_sums = histogram(smaller[1])
+            open_nodes += [(*smaller, smaller_sums), (*larger, sums - smaller_sums)]
+    return shape
+
+
+def _best_split(histogram: np.ndarray, settings: BoostingSettings) -> tuple[int, int] | None:
+    """The allowed input and cut with the highest gain, if any gains."""
+    running = histogram.astype(np.complex64).cumsum(axis=2)
+    g_left, h_left = running[0].real.copy(), running[0].imag.copy()
+    g_right, h_right = g_left[:, -1:] - g_left, h_left[:, -1:] - h_left
+    allowed = np.minimum(h_left, h_right) >= max(settings.min_child_weight, _MIN_HESSIAN)
+    for n_left in running[1:].real:
+        allowed &= np.minimum(n_left, n_left[:, -1:] - n_left) >= settings.min_leaf_rows
+    penalty = max(settings.l2_penalty, _MIN_HESSIAN)
+    score = g_left**2 / (h_left + penalty) + g_right**2 / (h_right + penalty)
+    gain = (score - score[:, -1:]) * allowed
+    best = int(gain.argmax())
+    return divmod(best, N_BINS) if gain.flat[best] > _MIN_GAIN else None
+
+
+def assemble(
+    shapes: np.ndarray, sums: np.ndarray, edges: np.ndarray, settings: BoostingSettings, prior: float
+) -> Trees:
+    """Finished trees from their shapes and slot sums. The first tree takes in the prior log-odds."""
+    n_trees, _, n_slots = sums.shape
+    levels = range(settings.max_depth + 1)
+    totals = np.concatenate([sums.reshape(n_trees, 2, 2**k, -1).sum(axis=3) for k in levels], axis=2)
+    value = newton_values(totals, settings)
+    score = -value * totals[:, 0] / settings.learning_rate
+    value[0] += prior
+
+    splits = np.pad(shapes[:, 1] != NO_SPLIT, ((0, 0), (0, n_slots)))
+    exists = np.ones_like(splits)
+    for heap in range(1, splits.shape[1]):
+        exists[:, heap] = splits[:, (heap - 1) // 2]
+        splits[:, heap] &= exists[:, heap]
+    index = exists.cumsum().reshape(exists.shape) - 1
+
+    tree, heap = np.nonzero(exists)
+    is_split = splits[tree, heap]
+    sides = np.where(is_split[:, None], 2 * heap[:, None] + [1, 2], heap[:, None])
+    feature, cut = shapes[tree, :, heap * is_split].astype(np.intp).T
+    gain = score[tree[:, None], sides].sum(axis=1) - score[tree, heap]
+    return Trees(
+        roots=index[:, 0],
+        feature=np.where(is_split, feature, -1),
+        threshold=np.where(is_split, edges[feature, cut * is_split], 0.0),
+        children=index[tree[:, None], sides],
+        value=np.where(is_split, 0.0, value[tree, heap]),
+        cover=np.maximum(totals[tree, 1, heap], np.finfo(float).tiny),
+        gain=np.where(is_split, np.maximum(gain, 0), 0.0),
+    )

@@ -86,10 +86,15 @@ def labelled_features(raw: DataFrame, threshold: float = RAIN_THRESHOLD_MM) -> D
     )
 
 
-def unlabelled_features(recent: DataFrame, threshold: float = RAIN_THRESHOLD_MM) -> DataFrame:
-    """Serving rows: those with all inputs, each forecast run being a series of its own."""
+def unlabelled_features(
+    recent: DataFrame, keep: Sequence[str] = (), threshold: float = RAIN_THRESHOLD_MM
+) -> DataFrame:
+    """Serving rows: those with all inputs, each forecast run being a series of its own.
+
+    The columns in ``keep`` pass through untouched.
+    """
     return (
         derive_inputs(recent, RUN_KEY, threshold)
-        .select(*RUN_KEY, "obs_date", *MODEL_INPUTS, "day_of_year")
-        .dropna()
+        .select(*RUN_KEY, "obs_date", *MODEL_INPUTS, "day_of_year", *keep)
+        .dropna(subset=MODEL_INPUTS)
     )

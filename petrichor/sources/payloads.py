@@ -53,6 +53,13 @@ HOURLY = Resolution(
 )
 _RESOLUTIONS = (DAILY, HOURLY)
 
+# The two columns in which ``decode`` returns a response's series.
+SERIES_SCHEMA = ", ".join(
+    f"{kind.name} struct<{kind.time_column} array<{kind.time_type}>, "
+    f"{typed(kind.measures, 'array<double>')}>"
+    for kind in _RESOLUTIONS
+)
+
 
 def decode(payloads: DataFrame) -> DataFrame:
     """One row per distinct response, with its ``verdict`` and its typed series.

@@ -2,8 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,6 +49,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block; lost ones are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a local relation, whose size Spark knows and which needs no Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _resolve(spark, location)
