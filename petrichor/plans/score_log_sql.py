@@ -1,8 +1,9 @@
 """DuckDB statements of the results in ``score_log``."""
 
+# DuckDB may settle a range test from Parquet statistics, which leave NaN out; hence the isnan.
 _VOTES = """
 SELECT *, CASE WHEN p_weighted BETWEEN 0 AND 1 AND p_histogram BETWEEN 0 AND 1
-                AND p_forest BETWEEN 0 AND 1
+                AND p_forest BETWEEN 0 AND 1 AND NOT isnan(p_weighted + p_histogram + p_forest)
                THEN (p_weighted + p_histogram + p_forest) / 3 END AS p
 FROM member_scores
 QUALIFY row_number() OVER (
