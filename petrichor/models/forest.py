@@ -1,8 +1,12 @@
 """The random-forest member: fitted by MLlib, and turned into the ensemble's node table."""
 
 import math
-from dataclasses import dataclass
+import random
+from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +16,16 @@ from petrichor.columns import DAY_KEY, LABEL, MODEL_INPUTS
 from petrichor.defaults import SEED
 from petrichor.models.scoring import input_vector
 from petrichor.models.trees import LEAF, Trees
+from petrichor.session import side_by_side
 from petrichor.sources.workspace import scratch_folder, shared_root
 
-MIN_PARTITIONS = 8
-MAX_PARTITION_ROWS = 200_000
+# Trees are independent, so the forest is fitted as this many smaller ones at once. One MLlib fit
+# leaves the executors idle while it updates its trees between levels.
+GROVES = 4
+
+# Each partition reports statistics for every open node, however few rows it has.
+MIN_PARTITIONS = 2
+PARTITION_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -28,30 +38,38 @@ class ForestSettings:
 
 
 def fit_forest(training: DataFrame, weight: Column, settings: ForestSettings) -> Trees:
-    """Fit the forest on all given rows."""
-    model = fit_mllib_forest(training, weight, settings)
-    nodes = forest_nodes(training.sparkSession, model)
-    return Trees.from_nodes(nodes.toArrow().to_pandas(), MODEL_INPUTS)
+    """Fit the forest; every tree draws its sample from all the given rows."""
+    rows = mllib_rows(training, weight)
+
+    def fit_grove(tree_nos: np.ndarray, seed: int) -> pd.DataFrame:
+        model = fit_mllib_forest(rows, replace(settings, n_estimators=len(tree_nos), seed=seed))
+        nodes = forest_nodes(training.sparkSession, model).toArrow().to_pandas()
+        return nodes.assign(tree_no=tree_nos[nodes["tree_no"]])
+
+    groves = np.array_split(np.arange(settings.n_estimators), min(GROVES, settings.n_estimators))
+    seeds = random.Random(settings.seed).sample(range(2**31), len(groves))
+    fits = (partial(fit_grove, *grove) for grove in zip(groves, seeds))
+    return Trees.from_nodes(pd.concat(side_by_side(training.sparkSession, *fits)), MODEL_INPUTS)
 
 
-def fit_mllib_forest(
-    training: DataFrame, weight: Column, settings: ForestSettings
-) -> RandomForestClassificationModel:
-    """The forest as an MLlib model over the vector column ``features``."""
+def mllib_rows(training: DataFrame, weight: Column) -> DataFrame:
+    """The ``features`` vector, ``weight`` and label, checkpointed in a reproducible order.
+
+    Bootstrap draws follow partition and row order, so both are derived from the rows themselves.
+    """
     shared_root(training.sparkSession)
-    n_rows = training.count()
-    if not n_rows:
-        raise ValueError("There are no feature rows to train on")
-    # Bootstrap draws follow partition and row order, so both are derived from the rows themselves.
-    rows = (
-        training.repartition(max(MIN_PARTITIONS, math.ceil(n_rows / MAX_PARTITION_ROWS)), *DAY_KEY)
+    n_partitions = max(MIN_PARTITIONS, math.ceil(training.count() / PARTITION_ROWS))
+    vector = array_to_vector(input_vector(training, MODEL_INPUTS))
+    return (
+        training.repartition(n_partitions, *DAY_KEY)
         .sortWithinPartitions(*DAY_KEY)
-        .select(
-            array_to_vector(input_vector(training, MODEL_INPUTS)).alias("features"),
-            weight.alias("weight"),
-            LABEL,
-        )
+        .select(vector.alias("features"), weight.alias("weight"), LABEL)
+        .checkpoint()
     )
+
+
+def fit_mllib_forest(rows: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
+    """One MLlib forest on ``mllib_rows``."""
     return RandomForestClassifier(
         labelCol=LABEL,
         weightCol="weight",

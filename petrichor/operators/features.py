@@ -25,10 +25,10 @@ from petrichor.operators.series import (
     in_date_order,
     is_last_row,
     lagged,
+    streak,
     trailing_mean,
     trailing_sum,
     trend,
-    with_streak,
 )
 
 # Rows at the start of a series that lack the history for some input.
@@ -65,13 +65,12 @@ def rain_on_next_row(series: WindowSpec, threshold: float = RAIN_THRESHOLD_MM) -
 def derive_inputs(
     raw: DataFrame, keys: Sequence[str] = STATION_KEY, threshold: float = RAIN_THRESHOLD_MM
 ) -> DataFrame:
-    """Fill a raw table's gaps and add every derived input, in one shuffle. No row is dropped."""
+    """Fill a raw table's gaps, and add ``row_no`` and every derived input, in one shuffle."""
     series = in_date_order(keys)
-    filled = fill_gaps(raw, keys, "obs_date", RAW_MEASURES)
-    wet = is_wet(F.col("precipitation_sum"), threshold)
-    return with_streak(filled, "rain_streak", wet, series).withColumns(
-        single_row_inputs() | lag_and_trend_inputs(series) | rolling_inputs(series)
-    )
+    wet_run = streak(is_wet(F.col("precipitation_sum"), threshold), "row_no", series)
+    inputs = single_row_inputs() | lag_and_trend_inputs(series) | rolling_inputs(series)
+    filled = fill_gaps(raw, keys, "obs_date", RAW_MEASURES, row_number_as="row_no")
+    return filled.withColumns(inputs | {"rain_streak": wet_run})
 
 
 def labelled_features(raw: DataFrame, threshold: float = RAIN_THRESHOLD_MM) -> DataFrame:

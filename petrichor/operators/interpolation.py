@@ -5,8 +5,8 @@ nulls the first ``limit`` rows are filled: on the line between the observations
 with the last observation where none follows. A fill thus looks ahead in time, and bearings are
 treated as plain numbers.
 
-Both operators first give every row, per measure, the observation before it (``value``, ``time``
-and ``row`` number) and the one after it (``value`` and ``time``), and then apply one formula.
+Both operators first give every row, per measure, the ``value`` and ``clock`` time of the last
+observation up to it and of the first one after it, and then apply one formula.
 """
 
 from collections.abc import Sequence
@@ -17,8 +17,6 @@ from pyspark.sql.types import DateType
 
 from petrichor.defaults import MAX_FILLED_ROWS
 
-_NEIGHBOUR_FIELDS = {"prev": ("value", "time", "row"), "next": ("value", "time")}
-
 
 def fill_gaps(
     rows: DataFrame,
@@ -26,10 +24,15 @@ def fill_gaps(
     time: str,
     measures: Sequence[str],
     limit: int = MAX_FILLED_ROWS,
+    row_number_as: str | None = None,
 ) -> DataFrame:
-    """Fill series of bounded length, such as daily ones, and count each row's ``n_filled``."""
-    located = _with_neighbours(rows, keys, time, measures)
-    return _fill(located, time, measures, limit).select(*rows.columns, "n_filled")
+    """Fill series of bounded length, such as daily ones, and count each row's ``n_filled``.
+
+    ``row_number_as`` also numbers each series' rows from 1, which here costs no further pass.
+    """
+    filled = _fill(_with_neighbours(rows, keys, time, measures, limit), measures)
+    numbers = [F.col("_row").alias(row_number_as)] if row_number_as else []
+    return filled.select(*rows.columns, "n_filled", *numbers)
 
 
 def fill_gaps_by_day(
@@ -39,111 +42,115 @@ def fill_gaps_by_day(
     measures: Sequence[str],
     limit: int = MAX_FILLED_ROWS,
 ) -> DataFrame:
-    """``fill_gaps`` for sub-daily series of any length, with the same result.
+    """``fill_gaps`` for sub-daily series of any length. Keys and times must not be null.
 
     Readings are only ever sorted within one day of one series, so a busy station spreads over the
     cluster. Neighbours that lie on other days come from a window over one summary row per day.
     """
-    day_keys = [*keys, "_day"]
-    located = _with_neighbours(rows.withColumn("_day", F.to_date(time)), day_keys, time, measures)
-    nearest = {
-        name: F.coalesce(name, f"{name}_beyond")
-        for measure in measures
-        for side, fields in _NEIGHBOUR_FIELDS.items()
-        for name in (f"_{side}_{field}_{measure}" for field in fields)
-    }
-    beyond = _neighbours_beyond_day(located, keys, time, measures)
-    located = located.join(beyond, day_keys, "left").withColumns(nearest)
-    return _fill(located, time, measures, limit).select(*rows.columns, "n_filled")
-
-
-def _looking(side: str, keys: Sequence[str], order: str, until: str = "CURRENT ROW") -> str:
-    """A frame that grows towards the current row from the given side.
-
-    Looking ahead sorts backwards, because Spark rescans a frame that shrinks for every row.
-    """
-    direction = "ASC" if side == "prev" else "DESC"
-    return (
-        f"(PARTITION BY {', '.join(keys)} ORDER BY {order} {direction} "
-        f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until})"
-    )
+    day = [*keys, "_day"]
+    # Both sides of the join below share one shuffle if they state the filter that it implies.
+    has_day = " AND ".join(f"{name} IS NOT NULL" for name in day)
+    dated = rows.withColumn("_day", F.to_date(time)).where(has_day).repartition(*day)
+    located = _with_neighbours(dated, day, time, measures, limit)
+
+    nearest = {}
+    for measure in measures:
+        near_enough = f"_row + _rows_since_{measure} <= {limit}"
+        for field in ("value", "clock"):
+            earlier, later = f"_prev_{field}_{measure}", f"_next_{field}_{measure}"
+            nearest[earlier] = f"coalesce({earlier}, IF({near_enough}, {earlier}_beyond, NULL))"
+            nearest[later] = f"coalesce({later}, {later}_beyond)"
+    joined = located.join(_neighbours_beyond_day(located, keys, measures), day, "left")
+    completed = joined.withColumns({name: F.expr(text) for name, text in nearest.items()})
+    return _fill(completed, measures).select(*rows.columns, "n_filled")
+
+
+def _forwards(keys: Sequence[str], order: str) -> str:
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+
+
+def _earlier(keys: Sequence[str], order: str, until: str = "1 PRECEDING") -> str:
+    return f"({_forwards(keys, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {until})"
+
+
+def _later(keys: Sequence[str], order: str) -> str:
+    """Sorted backwards, the frame grows. Spark would rescan a shrinking one for every row."""
+    return _earlier(keys, f"{order} DESC")
+
+
+def _if_observed(measure: str, column: str) -> str:
+    return f"IF({measure} IS NULL, NULL, {column})"
 
 
 def _with_neighbours(
-    rows: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str], limit: int
 ) -> DataFrame:
-    def neighbours(side: str) -> list[str]:
-        frame = _looking(side, keys, time)
+    """Add the neighbours, the ``_row`` number, and as ``_reach`` the clock ``limit`` rows back."""
+
+    def neighbours(side: str, nearest: str, frame: str) -> list[str]:
         return [
-            f"last({_where_observed(measure, field, time)}) IGNORE NULLS OVER {frame} "
-            f"AS _{side}_{field}_{measure}"
-            for measure in measures
-            for field in _NEIGHBOUR_FIELDS[side]
+            *(f"last({name}) IGNORE NULLS OVER {frame} _{side}_value_{name}" for name in measures),
+            *(
+                f"{nearest}({_if_observed(name, '_clock')}) OVER {frame} _{side}_clock_{name}"
+                for name in measures
+            ),
         ]
 
+    if isinstance(rows.schema[time].dataType, DateType):
+        clock = f"unix_date({time})"
+    else:
+        # Microseconds, by a subtraction that unlike unix_micros involves no time zone.
+        clock = f"CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)) * 1000000"
     return (
-        rows.selectExpr("*", *neighbours("next"))
-        .selectExpr("*", f"row_number() OVER {_looking('prev', keys, time)} AS _row")
-        .selectExpr("*", *neighbours("prev"))
+        rows.selectExpr("*", f"double({clock}) AS _clock")
+        .selectExpr("*", *neighbours("next", "min", _later(keys, time)))
+        .selectExpr(
+            "*",
+            *neighbours("prev", "max", _earlier(keys, time, until="CURRENT ROW")),
+            f"row_number() OVER ({_forwards(keys, time)}) AS _row",
+            f"lag(_clock, {limit}) OVER ({_forwards(keys, time)}) AS _reach",
+        )
     )
 
 
-def _where_observed(measure: str, field: str, time: str) -> str:
-    if field == "value":
-        return measure
-    return f"IF({measure} IS NULL, NULL, {time if field == 'time' else '_row'})"
-
-
 def _neighbours_beyond_day(
-    located: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str]
+    located: DataFrame, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """For each day with a null, the nearest observations on earlier and on later days.
-
-    Their row numbers count from that day's start, so those of earlier days are zero or negative.
-    """
-    edges, carried = [], []
+    """For each day with a null: the nearest observations on other days, and the rows in between."""
+    earlier, later = _earlier(keys, "_day"), _later(keys, "_day")
+    any_null = " OR ".join(f"{measure} IS NULL" for measure in measures)
+    summary, carried = ["count(*) AS _n_rows", f"bool_or({any_null}) AS _has_gap"], []
     for measure in measures:
-        observed_at = _where_observed(measure, "time", time)
-        for side, fields in _NEIGHBOUR_FIELDS.items():
-            outermost = "max_by" if side == "prev" else "min_by"
-            frame = _looking(side, keys, "_day", until="1 PRECEDING")
-            for field in fields:
+        clock = _if_observed(measure, "_clock")
+        for side, outermost, frame in (("prev", "max", earlier), ("next", "min", later)):
+            edge = {"value": f"{outermost}_by({measure}, {clock})", "clock": f"{outermost}({clock})"}
+            for field, aggregate in edge.items():
                 name = f"_{side}_{field}_{measure}"
-                source = _where_observed(measure, field, time)
-                edges.append(f"{outermost}({source}, {observed_at}) AS {name}")
-                if field == "row":
-                    nearest = f"last(_offset + {name}) IGNORE NULLS OVER {frame} - _offset"
-                else:
-                    nearest = f"last({name}) IGNORE NULLS OVER {frame}"
-                carried.append(f"{nearest} AS {name}_beyond")
-
-    any_null = " OR ".join(f"{measure} IS NULL" for measure in measures)
-    summary = ["count(*) AS _n_rows", f"bool_or({any_null}) AS _has_gap", *edges]
-    earlier_days = _looking("prev", keys, "_day", until="1 PRECEDING")
+                summary.append(f"{aggregate} AS {name}")
+                carried.append(f"last({name}) IGNORE NULLS OVER {frame} AS {name}_beyond")
+        summary.append(f"max({_if_observed(measure, '_row')}) AS _last_row_{measure}")
+        last_observed = f"max(_offset + _last_row_{measure}) OVER {earlier}"
+        carried.append(f"_offset - {last_observed} AS _rows_since_{measure}")
     return (
         located.groupBy(*keys, "_day")
         .agg(*map(F.expr, summary))
-        .selectExpr("*", f"coalesce(sum(_n_rows) OVER {earlier_days}, 0) AS _offset")
+        .selectExpr("*", f"coalesce(sum(_n_rows) OVER {earlier}, 0) AS _offset")
         .selectExpr(*keys, "_day", "_has_gap", *carried)
         .where("_has_gap")
     )
 
 
-def _fill(located: DataFrame, time: str, measures: Sequence[str], limit: int) -> DataFrame:
-    is_daily = isinstance(located.schema[time].dataType, DateType)
-
-    def elapsed(start: str, end: str) -> str:
-        if is_daily:
-            return f"datediff({end}, {start})"
-        # Subtracting wall-clock times involves no time zone, unlike timestampdiff.
-        return f"double(CAST({end} - {start} AS DECIMAL(18, 6)))"
+def _fill(located: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """An observed value is the start of its own line, so the one formula leaves it as it is.
 
+    It is kept short on purpose: with 15 measures, a longer one makes Spark generate a method too
+    large for the JVM to compile.
+    """
     filled, flags = {}, []
     for measure in measures:
-        first, start = f"_prev_value_{measure}", f"_prev_time_{measure}"
-        last, end = f"_next_value_{measure}", f"_next_time_{measure}"
-        on_line = f"({last} - {first}) / {elapsed(start, end)} * {elapsed(start, time)} + {first}"
-        fillable = f"_row - _prev_row_{measure} BETWEEN 1 AND {limit}"
-        filled[measure] = F.expr(f"IF({fillable}, coalesce({on_line}, {first}), {measure})")
-        flags.append(f"IF({fillable}, 1, 0)")
+        first, start = f"_prev_value_{measure}", f"_prev_clock_{measure}"
+        last, end = f"_next_value_{measure}", f"_next_clock_{measure}"
+        on_line = f"({last} - {first}) / ({end} - {start}) * (_clock - {start}) + {first}"
+        filled[measure] = F.expr(f"IF({start} < _reach, NULL, coalesce({on_line}, {first}))")
+        flags.append(f"CASE WHEN {start} < _reach THEN 0 WHEN {start} < _clock THEN 1 ELSE 0 END")
     return located.withColumns({**filled, "n_filled": F.expr(" + ".join(flags))})

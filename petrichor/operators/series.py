@@ -6,7 +6,7 @@ partition (a century is 36,525 rows), however many raw rows a busy station contr
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from petrichor.columns import STATION_KEY
@@ -68,15 +68,10 @@ def is_last_row(series: WindowSpec) -> Column:
     return F.lead(F.lit(False), 1, True).over(series)
 
 
-def with_streak(rows: DataFrame, name: str, condition: Column, series: WindowSpec) -> DataFrame:
-    """Add the length of the unbroken run of ``condition`` that ends on the previous row.
+def streak(condition: Column, row_number: str, series: WindowSpec) -> Column:
+    """The length of the unbroken run of ``condition`` that ends on the previous row.
 
-    It is null on a series' first row.
+    ``row_number`` names a column that counts the series' rows from 1. The first row gets null.
     """
-    row = F.col("_streak_row")
-    last_break = F.max(F.when(condition, 0).otherwise(row)).over(before(series))
-    return (
-        rows.withColumn("_streak_row", F.row_number().over(series))
-        .withColumn(name, row - 1 - last_break)
-        .drop("_streak_row")
-    )
+    last_break = F.max(F.when(condition, 0).otherwise(F.col(row_number))).over(before(series))
+    return F.col(row_number) - 1 - last_break

@@ -159,10 +159,9 @@ def implausible_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, how many raw rows the feature job keeps, and why it drops the others."""
-    series = in_date_order()
     fates = {
-        "warm_up": F.row_number().over(series) <= WARM_UP_ROWS,
-        "last": is_last_row(series),
+        "warm_up": F.col("row_no") <= WARM_UP_ROWS,
+        "last": is_last_row(in_date_order()),
         "own_missing": _any_null(RAW_MEASURES),
         "history_missing": _any_null(MODEL_INPUTS),
         "kept": F.lit(True),

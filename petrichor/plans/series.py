@@ -12,7 +12,7 @@ from petrichor.operators.features import (
     single_row_inputs,
 )
 from petrichor.operators.interpolation import fill_gaps, fill_gaps_by_day
-from petrichor.operators.series import carry_forward, in_date_order, running_count, with_streak
+from petrichor.operators.series import carry_forward, in_date_order, running_count, streak
 from petrichor.sources.tables import current_daily, current_hourly
 
 
@@ -51,15 +51,17 @@ def rain_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     series = in_date_order()
     wet = is_wet(F.col("precipitation_sum"))
     at_last_dry = carry_forward(F.col("wet_days_so_far"), ~wet, series)
-    counted = current_daily(spark, data_dir).withColumn(
-        "wet_days_so_far", running_count(wet, series).cast("int")
-    )
-    return with_streak(counted, "rain_streak", wet, series).select(
+    counts = {
+        "row_no": F.row_number().over(series),
+        "wet_days_so_far": running_count(wet, series).cast("int"),
+    }
+    counted = current_daily(spark, data_dir).withColumns(counts)
+    return counted.select(
         *DAY_KEY,
         wet.cast("int").alias("wet"),
         "wet_days_so_far",
         F.coalesce(at_last_dry, F.lit(0)).alias("wet_days_at_last_dry"),
-        "rain_streak",
+        streak(wet, "row_no", series).alias("rain_streak"),
     )
 
 

@@ -104,7 +104,11 @@ def of_resolution(responses: DataFrame, kind: Resolution) -> DataFrame:
 
 def entries(decoded: DataFrame, kind: Resolution, keys: tuple[str, ...]) -> DataFrame:
     """One row per array position of the usable responses; repeated times all stay."""
-    arrays = [F.col(kind.name)[field].alias(field) for field in (kind.time_column, *kind.measures)]
+    # Zipping pads an empty array with nulls, whereas an absent one would make the result null.
+    arrays = [
+        F.expr(f"coalesce({kind.name}.{field}, array()) AS {field}")
+        for field in (kind.time_column, *kind.measures)
+    ]
     zipped = F.posexplode(F.arrays_zip(*arrays)).alias("position", "_entry")
     return (
         of_resolution(decoded, kind)
@@ -147,11 +151,10 @@ def _fits(parse: Column) -> Column:
 
 
 def _typed_series(kind: Resolution) -> Column:
-    """The series with parsed times, and an empty array for an absent measure."""
     series = _body(F.col(f"_{kind.name}_parse"))[kind.name]
     return F.struct(
         F.transform(series["time"], kind.parse_time).alias(kind.time_column),
-        *(F.coalesce(series[measure], F.array()).alias(measure) for measure in kind.measures),
+        *(series[measure].alias(measure) for measure in kind.measures),
     )
 
 
