@@ -69,6 +69,11 @@ def f1(hits: str = "tp") -> Column:
     return ratio_or_zero(2 * F.col(hits), 2 * F.col(hits) + F.col("fp") + F.col("fn"))
 
 
+def correlation(x: Column, y: Column) -> Column:
+    """Pearson's correlation as an aggregate. It is null for a constant, where ``corr`` fails."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def likelihood(probability: Column, actual: str = LABEL) -> Column:
     """The probability given to the class that occurred."""
     return F.when(F.col(actual) == 1, probability).otherwise(1 - probability)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from petrichor.defaults import SEED
+from petrichor.models.settings import BoostingSettings
 from petrichor.models.trees import Trees, sigmoid
 
 N_BINS = 255
@@ -19,29 +19,7 @@ NO_SPLIT = N_BINS - 1
 _EDGE_GRID = 2.0**-20
 _MIN_GAIN = 1e-6
 _MIN_HESSIAN = 1e-3
-
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    """The parameters of one booster.
-
-    ``subsample`` and ``colsample_bytree`` are the shares of rows and inputs drawn for each tree.
-    Above ``early_stopping_above`` training rows, ``validation_share`` of them is held out, and
-    boosting ends once ``patience`` trees in a row have not lowered their loss.
-    """
-
-    n_estimators: int = 200
-    learning_rate: float = 0.05
-    max_depth: int = 5
-    subsample: float = 1.0
-    colsample_bytree: float = 1.0
-    min_child_weight: float = 1.0
-    min_leaf_rows: int = 1
-    l2_penalty: float = 1.0
-    early_stopping_above: int | None = None
-    validation_share: float = 0.1
-    patience: int = 10
-    seed: int = SEED
+_INPUT_DRAWS, _ROW_DRAWS = range(2)
 
 
 def quantile_edges(matrix: np.ndarray) -> np.ndarray:
@@ -71,7 +49,7 @@ def slots_of(bins: np.ndarray, shape: np.ndarray) -> np.ndarray:
 
 
 def newton_values(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    """Shrunken leaf values from gradient and Hessian sums, which lie along the next-to-last axis."""
+    """Shrunken leaf values from gradient and Hessian sums along the next-to-last axis."""
     curvature = np.maximum(sums[..., 1, :] + settings.l2_penalty, _MIN_HESSIAN)
     return -settings.learning_rate * sums[..., 0, :] / curvature
 
@@ -92,14 +70,16 @@ class Learner:
         """The shape that best fits these rows' current errors."""
         gradient, hessian = self._derivatives(tree_no)
         n_drawn = max(1, int(self.settings.colsample_bytree * len(self.usable_inputs)))
-        drawn = np.sort(self._random(tree_no, 0).permutation(self.usable_inputs)[:n_drawn])
+        shuffled = self._random(tree_no, _INPUT_DRAWS).permutation(self.usable_inputs)
+        drawn = np.sort(shuffled[:n_drawn])
         rows = np.flatnonzero(hessian)
-        shape = _grow(self.bins[drawn].take(rows, axis=1), gradient[rows], hessian[rows], self.settings)
+        bins = self.bins[drawn].take(rows, axis=1)
+        shape = _grow(bins, gradient[rows], hessian[rows], self.settings)
         shape[0] = drawn[shape[0]]
         return shape
 
     def step(self, tree_no: int, shape: np.ndarray, stride: float = 1.0) -> np.ndarray:
-        """Move the margins by these rows' own leaf values; return the 2 x slots sums behind them."""
+        """Move the margins by these rows' own leaf values; return their 2 x slots sums."""
         slots = slots_of(self.bins, shape)
         n_slots = shape.shape[1] + 1
         sums = np.array([np.bincount(slots, part, n_slots) for part in self._derivatives(tree_no)])
@@ -119,7 +99,8 @@ class Learner:
     def _derivatives(self, tree_no: int) -> tuple[np.ndarray, np.ndarray]:
         weights = self.weights
         if self.settings.subsample < 1:
-            weights = weights * (self._random(tree_no, 1).random(len(weights)) < self.settings.subsample)
+            draws = self._random(tree_no, _ROW_DRAWS).random(len(weights))
+            weights = weights * (draws < self.settings.subsample)
         probability = sigmoid(self.margins)
         return weights * (probability - self.labels), weights * probability * (1 - probability)
 
@@ -178,12 +159,16 @@ def _best_split(histogram: np.ndarray, settings: BoostingSettings) -> tuple[int,
 
 
 def assemble(
-    shapes: np.ndarray, sums: np.ndarray, edges: np.ndarray, settings: BoostingSettings, prior: float
+    shapes: np.ndarray,
+    sums: np.ndarray,
+    edges: np.ndarray,
+    settings: BoostingSettings,
+    prior: float,
 ) -> Trees:
-    """Finished trees from their shapes and slot sums. The first tree takes in the prior log-odds."""
+    """Finished trees from their shapes and slot sums. The first takes in the prior log-odds."""
     n_trees, _, n_slots = sums.shape
-    levels = range(settings.max_depth + 1)
-    totals = np.concatenate([sums.reshape(n_trees, 2, 2**k, -1).sum(axis=3) for k in levels], axis=2)
+    levels = [sums.reshape(n_trees, 2, 2**k, -1).sum(axis=3) for k in range(settings.max_depth + 1)]
+    totals = np.concatenate(levels, axis=2)
     value = newton_values(totals, settings)
     score = -value * totals[:, 0] / settings.learning_rate
     value[0] += prior

@@ -8,7 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from petrichor.columns import DAY_KEY, LABEL, MODEL_INPUTS, NODE_SCHEMA
-from petrichor.models.growing import BoostingSettings, Learner, assemble, quantile_edges, to_bins
+from petrichor.models.growing import Learner, assemble, quantile_edges, to_bins
+from petrichor.models.settings import BoostingSettings
 from petrichor.models.trees import Trees, sigmoid
 
 # Stations differ in size, so cores need several tasks each to finish at about the same time.

@@ -9,14 +9,19 @@ from petrichor.columns import DAYPART_MEASURES, RAW_MEASURES, STATION_KEY
 from petrichor.defaults import AFTERNOON_HOURS, MORNING_HOURS
 
 
+def with_local_date(readings: DataFrame) -> DataFrame:
+    """Add ``obs_date``, the day on the station's own clock."""
+    return readings.withColumn("obs_date", F.to_date("obs_time"))
+
+
 def in_hours(hours: tuple[int, int]) -> Column:
     """Whether a reading's local clock hour lies in the band, both ends included."""
     return F.hour("obs_time").between(*hours)
 
 
-def in_either_daypart() -> Column:
-    """Whether a reading contributes to any day-part measure."""
-    return in_hours(MORNING_HOURS) | in_hours(AFTERNOON_HOURS)
+def daypart_readings(readings: DataFrame) -> DataFrame:
+    """The readings that contribute to any day-part measure, with their ``obs_date``."""
+    return with_local_date(readings.where(in_hours(MORNING_HOURS) | in_hours(AFTERNOON_HOURS)))
 
 
 def daypart_aggregates() -> list[Column]:
@@ -37,8 +42,8 @@ def daypart_aggregates() -> list[Column]:
 def reduce_to_dayparts(readings: DataFrame, keys: Sequence[str] = STATION_KEY) -> DataFrame:
     """One row per series and local date that has a reading in either day part."""
     return (
-        readings.where(in_either_daypart())
-        .groupBy(*keys, F.to_date("obs_time").alias("obs_date"))
+        daypart_readings(readings)
+        .groupBy(*keys, "obs_date")
         .agg(
             *daypart_aggregates(),
             F.count_if(in_hours(MORNING_HOURS)).alias("n_morning"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from petrichor.columns import (
@@ -73,15 +73,20 @@ def derive_inputs(
     return filled.withColumns(inputs | {"rain_streak": wet_run})
 
 
-def labelled_features(raw: DataFrame, threshold: float = RAIN_THRESHOLD_MM) -> DataFrame:
-    """Training rows: those with all inputs and a following row to take the label from."""
+def labelled_features(
+    raw: DataFrame, keep: Sequence[str] = (), threshold: float = RAIN_THRESHOLD_MM
+) -> DataFrame:
+    """Training rows: those with all inputs and a following row to take the label from.
+
+    The columns in ``keep`` pass through untouched.
+    """
     series = in_date_order()
     return (
         derive_inputs(raw, STATION_KEY, threshold)
         .withColumns({LABEL: rain_on_next_row(series, threshold), "_is_last": is_last_row(series)})
         .where(~F.col("_is_last"))
-        .select(*DAY_KEY, *MODEL_INPUTS, "day_of_year", LABEL)
-        .dropna()
+        .select(*DAY_KEY, *MODEL_INPUTS, "day_of_year", LABEL, *keep)
+        .dropna(subset=MODEL_INPUTS)
     )
 
 
@@ -97,3 +102,38 @@ def unlabelled_features(
         .select(*RUN_KEY, "obs_date", *MODEL_INPUTS, "day_of_year", *keep)
         .dropna(subset=MODEL_INPUTS)
     )
+
+
+def affected_stretches(
+    raw: DataFrame, changed_days: DataFrame, threshold: float = RAIN_THRESHOLD_MM
+) -> DataFrame:
+    """The raw rows needed to redo all features that the changed days can reach.
+
+    No fill or streak crosses a *barrier*: a dry row with all measures observed. So only the rows
+    from a station's last barrier before its first change are ``affected``. They are returned with
+    the rows back to a barrier at least a warm-up earlier, or to the start if there is none.
+    """
+    first_changes = changed_days.groupBy("station_id").agg(F.min("obs_date").alias("_first_change"))
+    newest_first = Window.partitionBy("station_id").orderBy(F.desc("obs_date"))
+    barriers = (
+        raw.dropna(subset=RAW_MEASURES)
+        .where(~is_wet(F.col("precipitation_sum"), threshold))
+        .join(first_changes, "station_id")
+        .where(F.col("obs_date") < F.col("_first_change"))
+        .withColumn("_age", F.row_number().over(newest_first))
+        .where(F.col("_age") <= WARM_UP_ROWS + 1)
+        .groupBy("station_id")
+        .agg(
+            F.max("obs_date").alias("_affected_from"),
+            F.when(F.count("*") > WARM_UP_ROWS, F.min("obs_date")).alias("_needed_from"),
+        )
+    )
+
+    def reaches(bound: str) -> Column:
+        return F.col(bound).isNull() | (F.col("obs_date") >= F.col(bound))
+
+    return (
+        raw.join(first_changes.join(barriers, "station_id", "left"), "station_id")
+        .where(reaches("_needed_from"))
+        .select(*raw.columns, reaches("_affected_from").alias("affected"))
+    )

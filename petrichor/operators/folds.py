@@ -41,6 +41,11 @@ def positive_weight(n_rows: Column, n_rain: Column) -> Column:
     return (n_rows - n_rain) / F.greatest(n_rain, F.lit(1))
 
 
+def class_weight(rain: float, dry: float = 1.0) -> Column:
+    """A row's weight by its label."""
+    return F.when(F.col(LABEL) == 1, rain).otherwise(dry)
+
+
 def split_balance(features: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Size and rain share of both splits, with the class weights on the training row."""
     counts = features.groupBy(split_name(holdout_start).alias("split")).agg(*class_counts())
@@ -62,7 +67,8 @@ def split_balance(features: DataFrame, holdout_start: date = HOLDOUT_START) -> D
 def yearly_folds(training: DataFrame) -> DataFrame:
     """Backtest folds: each year in the later half is tested after training on all earlier ones."""
     years = Window.orderBy("test_year")
-    first_tested = F.greatest(F.lit(MIN_TRAINING_YEARS), F.floor(F.count("*").over(whole(years)) / 2))
+    half = F.floor(F.count("*").over(whole(years)) / 2)
+    never_tested = F.greatest(F.lit(MIN_TRAINING_YEARS), half)
     n_train = F.sum("n_rows").over(before(years))
     return (
         training.groupBy(F.year("obs_date").alias("test_year"))
@@ -72,7 +78,7 @@ def yearly_folds(training: DataFrame) -> DataFrame:
             n_train.alias("n_train"),
             F.col("n_rows").alias("n_test"),
             positive_weight(n_train, F.sum("n_rain").over(before(years))).alias("positive_weight"),
-            (F.row_number().over(years) > first_tested).alias("_late_enough"),
+            (F.row_number().over(years) > never_tested).alias("_late_enough"),
         )
         .where(F.col("_late_enough") & (F.col("n_test") >= MIN_TEST_ROWS))
         .drop("_late_enough")

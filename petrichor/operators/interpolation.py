@@ -122,8 +122,8 @@ def _neighbours_beyond_day(
     summary, carried = ["count(*) AS _n_rows", f"bool_or({any_null}) AS _has_gap"], []
     for measure in measures:
         clock = _if_observed(measure, "_clock")
-        for side, outermost, frame in (("prev", "max", earlier), ("next", "min", later)):
-            edge = {"value": f"{outermost}_by({measure}, {clock})", "clock": f"{outermost}({clock})"}
+        for side, pick, frame in (("prev", "max", earlier), ("next", "min", later)):
+            edge = {"value": f"{pick}_by({measure}, {clock})", "clock": f"{pick}({clock})"}
             for field, aggregate in edge.items():
                 name = f"_{side}_{field}_{measure}"
                 summary.append(f"{aggregate} AS {name}")

@@ -31,7 +31,7 @@ def wet_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_rain_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station and month of the year: how often it rains, and how often after a wet or dry day."""
+    """Per station and month of the year: how often it rains, overall and after wet or dry days."""
 
     def share(condition: Column) -> Column:
         return F.avg(condition.cast("int"))

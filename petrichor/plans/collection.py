@@ -22,7 +22,7 @@ from petrichor.sources.workspace import is_finished, output_folder
 
 
 def daypart_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Morning pressure, morning and afternoon humidity and the pressure drop per station and day."""
+    """Each day's morning pressure, morning and afternoon humidity, and pressure drop."""
     return reduce_to_dayparts(current_hourly(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""DuckDB statements of the results in ``collection``, and the pieces that other statements share."""
+"""DuckDB statements of the results in ``collection``, and the pieces that others share."""
 
 from collections.abc import Iterable
 
@@ -12,7 +12,8 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 def _current(table: str, time: str, measures: Iterable[str]) -> str:
     return f"""
-    SELECT station_id, {time}, {each("CASE WHEN NOT isnan(#) THEN # END AS #", measures)}, fetched_at
+    SELECT station_id, {time},
+           {each("CASE WHEN NOT isnan(#) THEN # END AS #", measures)}, fetched_at
     FROM {table}
     QUALIFY row_number() OVER (PARTITION BY station_id, {time} ORDER BY fetched_at DESC) = 1
     """
@@ -28,7 +29,7 @@ _LAYOUTS = {
 }
 
 
-def judged(table: str, resolution: str) -> str:
+def verdicts(table: str, resolution: str) -> str:
     """The distinct responses of one resolution, with ``series`` and ``verdict``."""
     measures, _, _, time_format = _LAYOUTS[resolution]
     unequal = each(
@@ -74,7 +75,7 @@ def entries(table: str, resolution: str, keys: str = "station_id") -> str:
                unnest(range(json_array_length(series, '$.time')::BIGINT)) AS position,
                unnest(json_extract_string(series, '$.time[*]')) AS time_text,
                {each("unnest(json_extract_string(series, '$.#[*]')) AS #", measures)}
-        FROM ({judged(table, resolution)}) WHERE verdict = 'ok')
+        FROM ({verdicts(table, resolution)}) WHERE verdict = 'ok')
     """
 
 

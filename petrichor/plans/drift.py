@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from petrichor.columns import DAILY_MEASURES, DAY_KEY, LABEL, MODEL_INPUTS, RUN_KEY
 from petrichor.defaults import RECENT_DAYS_AFTER
+from petrichor.functions.metrics import correlation
 from petrichor.functions.weather import shortest_turn
 from petrichor.operators.folds import in_holdout
 from petrichor.operators.reshape import complete, stacked
@@ -22,7 +23,7 @@ def provider_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("lead_days").between(0, RECENT_DAYS_AFTER))
     )
     observed = current_daily(spark, data_dir)
-    errors = {name: F.col(f"forecast.{name}") - F.col(f"observed.{name}") for name in DAILY_MEASURES}
+    errors = {name: F.expr(f"forecast.{name} - observed.{name}") for name in DAILY_MEASURES}
     errors["wind_direction_10m_dominant"] = shortest_turn(errors["wind_direction_10m_dominant"])
     error = F.col("error")
     return (
@@ -62,8 +63,9 @@ def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per input: spread, correlation with the label, and drift from training to the holdout."""
-    train, test = F.when(~F.col("is_test"), F.col("value")), F.when(F.col("is_test"), F.col("value"))
-    label = F.when(~F.col("is_test"), F.col(LABEL))
+    is_test, value = F.col("is_test"), F.col("value")
+    train, test = F.when(~is_test, value), F.when(is_test, value)
+    label = F.when(~is_test, F.col(LABEL))
     moments = (
         features_from_caches(spark, data_dir)
         .withColumn("is_test", in_holdout())
@@ -74,14 +76,8 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.stddev_pop(train).alias("train_std"),
             F.avg(test).alias("test_mean"),
             F.stddev_pop(test).alias("test_std"),
-            F.covar_pop(train, label).alias("covariance"),
-            F.stddev_pop(label).alias("label_std"),
+            F.try_divide(F.avg(test) - F.avg(train), F.stddev_pop(train)).alias("mean_shift"),
+            correlation(train, label).alias("label_correlation"),
         )
     )
-    spread = F.col("train_std")
-    return (
-        complete(moments, [], "feature", MODEL_INPUTS)
-        .withColumn("mean_shift", F.try_divide(F.col("test_mean") - F.col("train_mean"), spread))
-        .withColumn("label_correlation", F.try_divide("covariance", spread * F.col("label_std")))
-        .drop("covariance", "label_std")
-    )
+    return complete(moments, [], "feature", MODEL_INPUTS)

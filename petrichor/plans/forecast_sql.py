@@ -1,7 +1,7 @@
 """DuckDB statements of the results in ``forecast``."""
 
 from petrichor.models.ensemble import DEFAULT_NAME
-from petrichor.plans.collection_sql import CURRENT_DAILY, RECENT_WINDOWS, RUN, judged
+from petrichor.plans.collection_sql import CURRENT_DAILY, RECENT_WINDOWS, RUN, verdicts
 from petrichor.plans.evaluation_sql import scored
 from petrichor.plans.features_sql import SERVING_FEATURES
 from petrichor.plans.score_log_sql import ACCURACY_AND_F1, OUTCOMES
@@ -58,7 +58,8 @@ FROM (
            count(DISTINCT payload_id) FILTER (verdict <> 'ok') AS n_rejected,
            count(DISTINCT obs_date) AS n_feature_rows,
            count(DISTINCT obs_date) FILTER ({_IN_HORIZON}) AS n_forecast_days
-    FROM ({judged("forecast_payloads", "daily")} UNION ALL {judged("forecast_payloads", "hourly")})
+    FROM ({verdicts("forecast_payloads", "daily")}
+          UNION ALL {verdicts("forecast_payloads", "hourly")})
     JOIN ({_LATEST_RUNS}) USING ({RUN}) LEFT JOIN ({SERVING_FEATURES}) USING ({RUN})
     GROUP BY ALL)
 """

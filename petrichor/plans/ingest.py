@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from petrichor.columns import DAY_KEY, STATION_KEY
 from petrichor.defaults import HISTORY_END, HISTORY_START
-from petrichor.operators.versions import latest
 from petrichor.sources.files import write_csv, write_json
 from petrichor.sources.payloads import DAILY, HOURLY, decode, entries, of_resolution, rejected
-from petrichor.sources.station_csv import broken_lines, good_lines, parse_lines
-from petrichor.sources.tables import current_hourly, read_table
+from petrichor.sources.station_csv import parse_with_quarantine
+from petrichor.sources.tables import current_daily, current_hourly, read_table
 from petrichor.sources.workspace import materialize, output_folder
 
 
@@ -23,7 +22,7 @@ def validate_payloads(
     output_dir = output_folder(spark, output_dir, "validate-payloads")
     n_entries = F.coalesce(F.array_size("daily.obs_date"), F.array_size("hourly.obs_time"))
 
-    def judged(feed: str) -> DataFrame:
+    def checked(feed: str) -> DataFrame:
         return decode(read_table(spark, data_dir, f"{feed}_payloads")).select(
             F.lit(feed).alias("feed"),
             "payload_id",
@@ -35,7 +34,7 @@ def validate_payloads(
             "response_body",
         )
 
-    verdicts = materialize(judged("archive").unionByName(judged("forecast")))
+    verdicts = materialize(checked("archive").unionByName(checked("forecast")))
     rejected(verdicts).drop("n_entries").write.parquet(f"{output_dir}/quarantine", mode="overwrite")
     return verdicts.drop("http_status", "response_body")
 
@@ -59,9 +58,8 @@ def scan_hourly_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_daily_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The good lines of the single-station cache files; broken ones go to ``quarantine``."""
     output_dir = output_folder(spark, output_dir, "scan-daily-csv")
-    lines = materialize(parse_lines(read_table(spark, data_dir, "daily_csv_files")))
-    broken_lines(lines).write.parquet(f"{output_dir}/quarantine", mode="overwrite")
-    return good_lines(lines)
+    files = read_table(spark, data_dir, "daily_csv_files")
+    return parse_with_quarantine(files, f"{output_dir}/quarantine").drop("written_at", "line_no")
 
 
 def hourly_csv_roundtrip(
@@ -87,13 +85,9 @@ def select_observations(
         .where(F.col("latitude").between(*latitudes) & F.col("longitude").between(*longitudes))
         .select("station_id", "station_name", "latitude", "longitude")
     )
-    versions = (
-        read_table(spark, data_dir, "daily_obs")
-        .where(F.col("obs_date").between(*dates))
-        .join(stations, "station_id", "left_semi")
-    )
     return (
-        latest(versions, DAY_KEY)
+        current_daily(spark, data_dir)
+        .where(F.col("obs_date").between(*dates))
         .join(stations, "station_id")
         .select(*DAY_KEY, "station_name", "latitude", "longitude", *variables)
     )

@@ -1,13 +1,13 @@
 """DuckDB statements of the results in ``ingest``."""
 
 from petrichor.columns import DAILY_MEASURES
-from petrichor.plans.collection_sql import CURRENT_DAILY, CURRENT_HOURLY, entries, judged
+from petrichor.plans.collection_sql import CURRENT_DAILY, CURRENT_HOURLY, entries, verdicts
 
 PAYLOAD_VERDICTS = " UNION ALL ".join(
     f"""
     SELECT '{feed}' AS feed, payload_id, station_id, resolution, verdict,
            CASE WHEN verdict = 'ok' THEN json_array_length(series, '$.time')::INT END AS n_entries
-    FROM ({judged(f"{feed}_payloads", resolution)})
+    FROM ({verdicts(f"{feed}_payloads", resolution)})
     """
     for feed in ("archive", "forecast")
     for resolution in ("daily", "hourly")
@@ -24,12 +24,12 @@ _CSV_MEASURES = ", ".join(
     for number, name in enumerate(DAILY_MEASURES, start=2)
 )
 
-GOOD_CSV_LINES = rf"""
-SELECT file_id, station_id, try_cast(fields[1] AS DATE) AS obs_date, {_CSV_MEASURES}
+NUMBERED_CSV_LINES = rf"""
+SELECT * EXCLUDE (fields), try_cast(fields[1] AS DATE) AS obs_date, {_CSV_MEASURES}
 FROM (
-    SELECT file_id, station_id,
-           string_split(unnest(string_split_regex(csv_text, '\r?\n')), ',') AS fields
-    FROM daily_csv_files)
+    SELECT file_id, station_id, written_at, generate_subscripts(lines, 1) AS line_no,
+           string_split(unnest(lines), ',') AS fields
+    FROM (SELECT *, string_split_regex(csv_text, '\r?\n') AS lines FROM daily_csv_files))
 WHERE len(fields) = 12
   AND strftime(try_strptime(fields[1], '%Y-%m-%d'), '%Y-%m-%d') = fields[1]
   AND len([
@@ -40,6 +40,8 @@ WHERE len(fields) = 12
   ]) = 11
 """
 
+GOOD_CSV_LINES = f"SELECT * EXCLUDE (written_at, line_no) FROM ({NUMBERED_CSV_LINES})"
+
 SELECTED_OBSERVATIONS = f"""
 SELECT station_id, obs_date, station_name, latitude, longitude,
        temperature_2m_max, temperature_2m_min, precipitation_sum

@@ -1,18 +1,15 @@
 """DuckDB statements of the results in ``merges``."""
 
-from petrichor.columns import MODEL_INPUTS
 from petrichor.plans.collection_sql import (
     CURRENT_DAILY,
     CURRENT_HOURLY,
     DAYPART_MEANS,
     current_entries,
-    each,
-    raw_rows,
 )
-from petrichor.plans.features_sql import TRAINING_FEATURES, labelled
+from petrichor.plans.ingest_sql import NUMBERED_CSV_LINES
 
 
-def _merged(stored: str, resolution: str, time: str) -> str:
+def _merged(stored: str, incoming: str, time: str) -> str:
     return f"""
     SELECT * EXCLUDE (is_stored),
            CASE WHEN is_stored THEN 'kept'
@@ -20,33 +17,34 @@ def _merged(stored: str, resolution: str, time: str) -> str:
     FROM (
         SELECT *, true AS is_stored FROM ({stored})
         UNION ALL BY NAME
-        SELECT * EXCLUDE (payload_id, position), false AS is_stored
-        FROM ({current_entries("archive_payloads", resolution)}))
+        SELECT *, false AS is_stored FROM ({incoming}))
     WINDOW same_key AS (PARTITION BY station_id, {time})
     QUALIFY row_number() OVER (same_key ORDER BY fetched_at DESC, is_stored DESC) = 1
     """
 
 
-MERGED_DAILY = _merged(CURRENT_DAILY, "daily", "obs_date")
-_MERGED_HOURLY = _merged(CURRENT_HOURLY, "hourly", "obs_time")
+def _landed(resolution: str) -> str:
+    entries = current_entries("archive_payloads", resolution)
+    return f"SELECT * EXCLUDE (payload_id, position) FROM ({entries})"
+
+
+_CURRENT_CSV_LINES = f"""
+SELECT * EXCLUDE (file_id, line_no, written_at), written_at AS fetched_at
+FROM ({NUMBERED_CSV_LINES})
+QUALIFY row_number() OVER (
+    PARTITION BY station_id, obs_date ORDER BY written_at DESC, file_id DESC, line_no DESC) = 1
+"""
+
+MERGED_DAILY = _merged(CURRENT_DAILY, _landed("daily"), "obs_date")
+
+MERGED_DAILY_CSV = _merged(CURRENT_DAILY, _CURRENT_CSV_LINES, "obs_date")
+
+MERGED_HOURLY = _merged(CURRENT_HOURLY, _landed("hourly"), "obs_time")
 
 CHANGED_HOURLY_DAYS = f"""
 SELECT station_id, obs_time::DATE AS obs_date,
        count(*) FILTER (action = 'inserted') AS n_inserted,
        count(*) FILTER (action = 'updated') AS n_updated,
        count(*) AS n_readings, {DAYPART_MEANS}
-FROM ({_MERGED_HOURLY}) GROUP BY ALL HAVING n_inserted + n_updated > 0
-"""
-
-FEATURE_CHANGES = f"""
-SELECT station_id, obs_date,
-       CASE WHEN old_label IS NULL THEN 'inserted' WHEN new_label IS NULL THEN 'deleted'
-            ELSE 'updated' END AS change,
-       n_changed_inputs, old_label, new_label
-FROM (
-    SELECT station_id, obs_date, o.next_day_rain AS old_label, n.next_day_rain AS new_label,
-           {each("(abs(o.# - n.#) > 1e-9)::INT", MODEL_INPUTS, " + ")} AS n_changed_inputs
-    FROM ({TRAINING_FEATURES}) o
-    FULL JOIN ({labelled(raw_rows(MERGED_DAILY, _MERGED_HOURLY))}) n USING (station_id, obs_date))
-WHERE old_label IS DISTINCT FROM new_label OR n_changed_inputs > 0
+FROM ({MERGED_HOURLY}) GROUP BY ALL HAVING n_inserted + n_updated > 0
 """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from petrichor.columns import DAILY_MEASURES, DAY_KEY, MODEL_INPUTS, RAW_MEASURES, READING_KEY
 from petrichor.defaults import HISTORY_START, HOURLY_CHUNK_YEARS, MAX_FILLED_ROWS
+from petrichor.operators.dayparts import with_local_date
 from petrichor.operators.features import WARM_UP_ROWS, derive_inputs
 from petrichor.operators.reshape import stacked
 from petrichor.operators.series import before, in_date_order, is_last_row, so_far, whole
@@ -17,16 +18,10 @@ TEMPERATURE_SLACK_C = 0.25
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per configured station: the span of its history, its holes, and where the caches disagree."""
-    daily = (
-        read_table(spark, data_dir, "daily_obs").groupBy(*DAY_KEY).agg(F.count("*").alias("n_daily"))
-    )
-    hourly = (
-        read_table(spark, data_dir, "hourly_obs")
-        .select(*READING_KEY)
-        .distinct()
-        .groupBy("station_id", _local_date())
-        .agg(F.count("*").alias("n_hourly"))
-    )
+    versions = read_table(spark, data_dir, "daily_obs")
+    times = read_table(spark, data_dir, "hourly_obs").select(*READING_KEY).distinct()
+    daily = versions.groupBy(*DAY_KEY).agg(F.count("*").alias("n_daily"))
+    hourly = with_local_date(times).groupBy(*DAY_KEY).agg(F.count("*").alias("n_hourly"))
     in_daily, in_hourly = F.col("n_daily").isNotNull(), F.col("n_hourly").isNotNull()
     daily_date = F.when(in_daily, F.col("obs_date"))
     absent_before = F.datediff(daily_date, F.max(daily_date).over(before(in_date_order()))) - 1
@@ -53,12 +48,8 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_backfill_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly download chunks in which a station has daily dates without any hourly reading."""
     dates = read_table(spark, data_dir, "daily_obs").select(*DAY_KEY).distinct()
-    covered = (
-        read_table(spark, data_dir, "hourly_obs")
-        .select("station_id", _local_date())
-        .distinct()
-        .withColumn("covered", F.lit(True))
-    )
+    readings = with_local_date(read_table(spark, data_dir, "hourly_obs"))
+    covered = readings.select(*DAY_KEY).distinct().withColumn("covered", F.lit(True))
     year = F.year("obs_date")
     first_year = year - F.pmod(year - HISTORY_START.year, HOURLY_CHUNK_YEARS)
     last_year = first_year + (HOURLY_CHUNK_YEARS - 1)
@@ -144,8 +135,8 @@ def implausible_observations(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     }
     extremes = (
-        current_hourly(spark, data_dir)
-        .groupBy("station_id", _local_date())
+        with_local_date(current_hourly(spark, data_dir))
+        .groupBy(*DAY_KEY)
         .agg(F.max("temperature_2m").alias("warmest"), F.min("temperature_2m").alias("coldest"))
     )
     return (
@@ -209,9 +200,5 @@ def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _local_date() -> Column:
-    return F.to_date("obs_time").alias("obs_date")
-
-
 def _any_null(names: tuple[str, ...]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in names))

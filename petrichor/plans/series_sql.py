@@ -29,7 +29,8 @@ def filled(rows: str, keys: str, time: str, measures: Sequence[str]) -> str:
 
 def _trailing(function: str, measure: str, rows: int) -> str:
     frame = f"(w ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING)"
-    return f"CASE count({measure}) OVER {frame} WHEN {rows} THEN {function}({measure}) OVER {frame} END"
+    value = f"{function}({measure}) OVER {frame}"
+    return f"CASE count({measure}) OVER {frame} WHEN {rows} THEN {value} END"
 
 
 LAGS_AND_TRENDS = f"""

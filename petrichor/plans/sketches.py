@@ -14,20 +14,20 @@ def approx_feature_bins(
     spark: SparkSession, data_dir: str, n_bins: int = 255, accuracy: int = 4000
 ) -> DataFrame:
     """Edges of equally filled bins per input over the training rows, to 1/accuracy in rank."""
-    ranks = F.expr(f"array({', '.join(f'{edge / n_bins!r}D' for edge in range(1, n_bins))})")
+    edges = F.percentile_approx("value", [edge / n_bins for edge in range(1, n_bins)], accuracy)
     return (
         features_from_caches(spark, data_dir)
         .where(~in_holdout())
         .unpivot([], list(MODEL_INPUTS), "feature", "value")
         .groupBy("feature")
-        .agg(F.percentile_approx("value", ranks, accuracy).alias("edges"), F.count("*").alias("n_rows"))
+        .agg(edges.alias("edges"), F.count("*").alias("n_rows"))
         .select("feature", F.posexplode("edges").alias("index", "edge"), "n_rows")
         .select("feature", (F.col("index") + 1).alias("edge_no"), "edge", "n_rows")
     )
 
 
 def approx_hourly_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
-    """The 1st, 50th and 99th percentile of each hourly measure per station and month of the year."""
+    """The 1st, 50th and 99th percentile per station, month of the year and hourly measure."""
     ranks = {"q01": 0.01, "q50": 0.5, "q99": 0.99}
     summaries = [
         F.struct(

@@ -13,6 +13,9 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One feature plan compiles dozens of classes; the default of 100 evicts them between jobs.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Response bodies reach 700 KB, so the default batch of 4,096 rows could take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

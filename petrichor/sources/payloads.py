@@ -71,22 +71,25 @@ def decode(payloads: DataFrame) -> DataFrame:
         F.when(_has(kind), _parse(_series_member(kind, "double"))).alias(f"_{kind.name}_parse")
         for kind in _RESOLUTIONS
     ]
-    # Passing the parses through a generator stops Catalyst from repeating them in later filters.
-    parsed = payloads.dropDuplicates(["payload_id"]).select("*", F.inline(F.array(F.struct(*parses))))
     verdicts = [F.when(_has(kind), _verdict(kind)) for kind in _RESOLUTIONS]
-    judged = parsed.withColumns({kind.name: _typed_series(kind) for kind in _RESOLUTIONS}).withColumn(
-        "verdict", F.coalesce(*verdicts, F.lit("no_series"))
-    )
     is_ok = F.col("verdict") == "ok"
-    return judged.withColumn("response_body", F.when(~is_ok, F.col("response_body"))).select(
-        *payloads.columns,
-        "verdict",
-        *(F.when(is_ok, F.col(kind.name)).alias(kind.name) for kind in _RESOLUTIONS),
+    return (
+        payloads.dropDuplicates(["payload_id"])
+        # Coming out of a generator, the parses cannot be repeated in the filters further down.
+        .select("*", F.inline(F.array(F.struct(*parses))))
+        .withColumns({kind.name: _typed_series(kind) for kind in _RESOLUTIONS})
+        .withColumn("verdict", F.coalesce(*verdicts, F.lit("no_series")))
+        .withColumn("response_body", F.when(~is_ok, F.col("response_body")))
+        .select(
+            *payloads.columns,
+            "verdict",
+            *(F.when(is_ok, F.col(kind.name)).alias(kind.name) for kind in _RESOLUTIONS),
+        )
     )
 
 
 def decode_with_quarantine(payloads: DataFrame, quarantine_path: str) -> DataFrame:
-    """``decode``, parsing each body once, and replace the quarantine with the rejected responses."""
+    """``decode`` once for all readers, and replace the quarantine with the rejected responses."""
     decoded = materialize(decode(payloads))
     rejected(decoded).write.parquet(quarantine_path, mode="overwrite")
     return decoded
@@ -166,13 +169,13 @@ def _shape_fault(series: Column, kind: Resolution) -> Column:
 
 
 def _verdict(kind: Resolution) -> Column:
-    """Judge by the typed parse. Only a body that does not fit it is parsed again to see why."""
+    """Go by the typed parse. Only a body that does not fit it is parsed again to see why."""
     parse = F.col(f"_{kind.name}_parse")
     has_bad_time = F.exists(F.col(kind.name)[kind.time_column], F.isnull)
     if_typed = F.coalesce(
         _shape_fault(_body(parse)[kind.name], kind), F.when(has_bad_time, "bad_value"), F.lit("ok")
     )
-    # A lambda over a one-element array names a parse, so that it runs once however often it is used.
+    # A lambda over a one-element array names a parse, so that it runs only once.
     is_object = F.exists(F.array(_parse()), _fits)
     as_text = F.array(_body(_parse(_series_member(kind, "string")))[kind.name])
     shape_fault = F.transform(as_text, lambda series: _shape_fault(series, kind))[0]

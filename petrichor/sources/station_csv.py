@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from petrichor.columns import DAILY_MEASURES, typed
 from petrichor.functions.weather import nan_to_null
 from petrichor.sources.payloads import ISO_DATE
+from petrichor.sources.workspace import materialize
 
 _LINE_SCHEMA = f"obs_date string, {typed(DAILY_MEASURES)}"
 _NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -23,8 +24,9 @@ def parse_lines(files: DataFrame) -> DataFrame:
     fields = F.from_csv(F.when(line.rlike(_WELL_FORMED), line), _LINE_SCHEMA)
     overflows = F.greatest(*(F.abs(measure) for measure in DAILY_MEASURES)) == float("inf")
     return (
-        files.select("file_id", "station_id", F.posexplode(F.split("csv_text", r"\r?\n")))
-        .select("file_id", "station_id", (F.col("pos") + 1).alias("line_no"), F.col("col").alias("line"))
+        files.select("*", F.posexplode(F.split("csv_text", r"\r?\n")).alias("line_no", "line"))
+        .drop("csv_text")
+        .withColumn("line_no", F.col("line_no") + 1)
         .where((line != "") & (F.substring_index(line, ",", 1) != "date"))
         .select("*", F.inline(F.array(fields)))
         .withColumn("obs_date", F.col("obs_date").try_cast("date"))
@@ -34,13 +36,9 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def good_lines(lines: DataFrame) -> DataFrame:
-    """The daily rows among parsed lines."""
-    return lines.where(F.col("broken_line").isNull()).drop("line_no", "broken_line")
-
-
-def broken_lines(lines: DataFrame) -> DataFrame:
-    """The lines to set aside, with the file and line number they came from."""
-    return lines.where(F.col("broken_line").isNotNull()).select(
-        "file_id", "station_id", "line_no", F.col("broken_line").alias("line")
-    )
+def parse_with_quarantine(files: DataFrame, quarantine_path: str) -> DataFrame:
+    """The good lines. The quarantine is replaced with the others, by file and line number."""
+    lines, broken = materialize(parse_lines(files)), F.col("broken_line")
+    set_aside = lines.select("file_id", "station_id", "line_no", broken.alias("line"))
+    set_aside.dropna(subset="line").write.parquet(quarantine_path, mode="overwrite")
+    return lines.where(broken.isNull()).drop("broken_line")

@@ -16,6 +16,7 @@ from petrichor.columns import (
 )
 from petrichor.functions.weather import nan_to_null
 from petrichor.operators.versions import latest
+from petrichor.sources.workspace import exists
 
 _REQUEST = "payload_id bigint, station_id bigint, resolution string"
 _RESPONSE = "fetched_at timestamp_ntz, http_status int, response_body string"
@@ -29,7 +30,9 @@ SCHEMAS = {
     "hourly_obs": f"{HOURLY_SCHEMA}, fetched_at timestamp_ntz",
     "archive_payloads": f"{_REQUEST}, start_date date, end_date date, {_RESPONSE}",
     "forecast_payloads": f"{_REQUEST}, issue_date date, {_RESPONSE}",
-    "daily_csv_files": "file_id bigint, station_id bigint, written_at timestamp_ntz, csv_text string",
+    "daily_csv_files": (
+        "file_id bigint, station_id bigint, written_at timestamp_ntz, csv_text string"
+    ),
     "member_scores": (
         f"station_id bigint, base_date date, model_version int, {typed(MEMBER_PROBABILITIES)}, "
         f"{LABEL} int, scored_at timestamp_ntz"
@@ -39,18 +42,25 @@ SCHEMAS = {
 
 _MEASURES = {"daily_obs": DAILY_MEASURES, "hourly_obs": HOURLY_MEASURES}
 
-# A backlog of landed files is worked off in micro-batches of about this size.
-MICRO_BATCH_BYTES = 64 * 2**30
+_STREAM_OPTIONS = {
+    # A backlog of landed files is worked off in micro-batches of about this size.
+    "maxBytesPerTrigger": 64 * 2**30,
+    # By default, Spark ignores a file that is moved in with a modification time a week old.
+    "maxFileAge": "36500d",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Every stored row of a table, with null for NaN among its weather measures."""
-    return _without_nan(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _without_nan(rows, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table`` as a stream of the table's files."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    if not exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} holds no {name} table")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**_STREAM_OPTIONS)
     # A file stream takes a plain path for a folder; a glob may also match a single file.
     return _without_nan(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), name)
 

@@ -40,7 +40,7 @@ class StationState(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         arrived = batch.withColumn("year_start", F.trunc("obs_date", "year"))
-        self.days.upsert(arrived)
+        self.days.upsert_latest(arrived)
         rain = F.col("precipitation_sum")
         days = self.days.read(matching=arrived.select(*_YEAR_KEY)).withColumns(
             {
@@ -74,7 +74,7 @@ class AccuracyMonitor(StreamJob):
         self.counts = self.derived_table("monitor", counts, _MONTH_KEY)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.scores.upsert(stamped(batch, batch_no))
+        self.scores.upsert_latest(stamped(batch, batch_no))
         # A stopped attempt at this batch may have left rows behind; they are no starting point.
         earlier = F.col("batch_no") < batch_no
         keys, months = batch.select(*SCORE_KEY), batch.select("model_version", _month_start())

@@ -25,8 +25,8 @@ def test_broken_csv_lines_are_set_aside_without_harming_others(spark, data_dir,
         " ",
     ]
     text = "\r\n".join(["date,a,b", *good[:3], "", *broken]) + "\ndate\n" + "\n".join(good[3:])
-    file = {"station_id": 1, "written_at": moment(0)}
-    land(data_dir, "daily_csv_files", [file | {"file_id": 1, "csv_text": text}, file | {"file_id": 2}])
+    empty = {"file_id": 1, "station_id": 1, "written_at": moment(0)}
+    land(data_dir, "daily_csv_files", [empty, empty | {"file_id": 2, "csv_text": text}])
 
     rows = ingest.scan_daily_csv(spark, data_dir, output_dir)
     highs = column(rows, "temperature_2m_max", "temperature_2m_max")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from petrichor.plans import merges
+from petrichor.plans import merges, refresh
 from petrichor.plans.features import features_from_caches
 from petrichor.sources.keyed_table import KeyedTable
 from petrichor.sources.workspace import small_table
@@ -91,10 +91,10 @@ def test_a_refreshed_feature_table_equals_a_rebuild(spark, data_dir, output_dir,
     revised = daily_series(offsets, precipitation_sum=rain, cloud_cover_mean=cloud)
     land(data_dir, "archive_payloads", [response(1, "daily", revised, fetched=1)])
 
-    changes = merges.refresh_features(spark, data_dir, output_dir)
+    changes = refresh.refresh_features(spark, data_dir, output_dir)
     counts = dict(changes.groupBy("change").count().collect())
     assert counts == {"updated": 13, "deleted": 1, "inserted": 2}
-    assert merges.refresh_features(spark, data_dir, output_dir).count() == 0
+    assert refresh.refresh_features(spark, data_dir, output_dir).count() == 0
 
     merged_dir = str(tmp_path / "merged")
     refetched = [
@@ -103,5 +103,5 @@ def test_a_refreshed_feature_table_equals_a_rebuild(spark, data_dir, output_dir,
     ]
     land(merged_dir, "daily_obs", days + refetched)
     land(merged_dir, "hourly_obs", hours)
-    stored = merges.stored_features(spark, output_dir).read().drop("revision")
+    stored = refresh.stored_features(spark, output_dir).read().drop("revision")
     assert_same_rows(stored, features_from_caches(spark, merged_dir))
