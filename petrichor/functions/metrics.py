@@ -69,9 +69,14 @@ def f1(hits: str = "tp") -> Column:
     return ratio_or_zero(2 * F.col(hits), 2 * F.col(hits) + F.col("fp") + F.col("fn"))
 
 
+def spread(x: Column) -> Column:
+    """Population standard deviation; exactly 0 for a constant, where Spark's can be 1e-17."""
+    return F.when(F.min(x) == F.max(x), 0.0).otherwise(F.stddev_pop(x))
+
+
 def correlation(x: Column, y: Column) -> Column:
     """Pearson's correlation as an aggregate. It is null for a constant, where ``corr`` fails."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.try_divide(F.covar_pop(x, y), spread(x) * spread(y))
 
 
 def likelihood(probability: Column, actual: str = LABEL) -> Column:

@@ -189,7 +189,7 @@ def assemble(
         roots=index[:, 0],
         feature=np.where(is_split, feature, -1),
         threshold=np.where(is_split, edges[feature, cut * is_split], 0.0),
-        children=index[tree[:, None], sides],
+        children=np.ascontiguousarray(index[tree[:, None], sides]),
         value=np.where(is_split, 0.0, value[tree, heap]),
         cover=np.maximum(totals[tree, 1, heap], np.finfo(float).tiny),
         gain=np.where(is_split, np.maximum(gain, 0), 0.0),

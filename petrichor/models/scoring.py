@@ -57,17 +57,17 @@ def learning_curves(rows: DataFrame, ensemble: Ensemble) -> DataFrame:
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = as_matrix(batch["inputs"], n_inputs)
-            rained = batch[LABEL].to_numpy()[:, None] == 1
+            rained = batch[LABEL].to_numpy() == 1
             for name, trees in boosters.items():
-                margins = trees.leaf_values(matrix).cumsum(axis=1)
-                n_trees = margins.shape[1]
+                margins = trees.leaf_values(matrix).cumsum(axis=0)
+                n_trees = len(margins)
                 yield pa.record_batch(
                     {
                         "member_name": [name] * n_trees,
                         "n_trees": np.arange(1, n_trees + 1, dtype=np.int32),
                         "n_rows": np.full(n_trees, len(matrix)),
-                        "loss": np.logaddexp(0, np.where(rained, -margins, margins)).sum(axis=0),
-                        "n_right": ((margins > 0) == rained).sum(axis=0),
+                        "loss": np.logaddexp(0, np.where(rained, -margins, margins)).sum(axis=1),
+                        "n_right": ((margins > 0) == rained).sum(axis=1),
                     }
                 )
 

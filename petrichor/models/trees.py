@@ -1,15 +1,17 @@
 """Decision trees as flat arrays, the form in which they travel to tasks."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 
 LEAF = "leaf"
 
-# Pairs of a row and a tree that descend together; few enough to stay in the CPU cache.
-_PAIRS_PER_BLOCK = 2**14
+# So many rows and trees descend together; few enough for both to stay in the CPU cache.
+_BLOCK_ROWS = 1024
+_BLOCK_TREES = 8
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -84,12 +86,17 @@ class Trees:
         )
 
     def leaf_values(self, matrix: np.ndarray) -> np.ndarray:
-        """The value that each row reaches in each tree, as rows x trees."""
-        return np.concatenate(list(self._descend(matrix)))
+        """The value that each row reaches in each tree, as trees x rows."""
+        depth, values = self.depth(), np.empty((len(self.roots), len(matrix)))
+        for rows in _blocks(len(matrix), _BLOCK_ROWS):
+            block = np.ascontiguousarray(matrix[rows])
+            for trees in _blocks(len(self.roots), _BLOCK_TREES):
+                values[trees, rows] = self.value[self._descend(self.roots[trees], block, depth)]
+        return values
 
     def total(self, matrix: np.ndarray) -> np.ndarray:
         """The sum of the values that each row reaches."""
-        return np.concatenate([values.sum(axis=1) for values in self._descend(matrix)])
+        return self.leaf_values(matrix).sum(axis=0)
 
     def depth(self) -> int:
         """The most splits on any path."""
@@ -98,14 +105,15 @@ class Trees:
             depth, level = depth + 1, self.children[level].ravel()
         return depth
 
-    def _descend(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        depth, children = self.depth(), self.children.ravel()
-        n_blocks = 1 + len(matrix) * len(self.roots) // _PAIRS_PER_BLOCK
-        for block in np.array_split(matrix, n_blocks):
-            cells = block.ravel()
-            row_start = np.arange(len(block))[:, None] * block.shape[1]
-            node = np.tile(self.roots, (len(block), 1))
-            for _ in range(depth):
-                goes_right = cells[self.feature[node] + row_start] > self.threshold[node]
-                node = children[2 * node + goes_right]
-            yield self.value[node]
+    def _descend(self, roots: np.ndarray, block: np.ndarray, depth: int) -> np.ndarray:
+        # Wrapping skips NumPy's bounds checks, which would double the time.
+        pick = partial(np.take, mode="wrap")
+        node, row_start = roots[:, None], np.arange(len(block)) * block.shape[1]
+        for _ in range(depth):
+            value = pick(block, row_start + pick(self.feature, node))
+            node = pick(self.children, 2 * node + (value > pick(self.threshold, node)))
+        return node
+
+
+def _blocks(length: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, length, size)]

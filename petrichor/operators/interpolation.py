@@ -150,7 +150,8 @@ def _fill(located: DataFrame, measures: Sequence[str]) -> DataFrame:
     for measure in measures:
         first, start = f"_prev_value_{measure}", f"_prev_clock_{measure}"
         last, end = f"_next_value_{measure}", f"_next_clock_{measure}"
-        on_line = f"({last} - {first}) / ({end} - {start}) * (_clock - {start}) + {first}"
-        filled[measure] = F.expr(f"IF({start} < _reach, NULL, coalesce({on_line}, {first}))")
+        slope = f"IF({last} IS NULL, 0, try_divide({last} - {first}, {end} - {start}))"
+        on_line = f"{slope} * (_clock - {start}) + {first}"
+        filled[measure] = F.expr(f"IF({start} < _reach, NULL, {on_line})")
         flags.append(f"CASE WHEN {start} < _reach THEN 0 WHEN {start} < _clock THEN 1 ELSE 0 END")
     return located.withColumns({**filled, "n_filled": F.expr(" + ".join(flags))})

@@ -1,8 +1,6 @@
 """Collection: from landed responses and caches to the 15-measure raw table."""
 
-from functools import cache
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrichor.columns import DAILY_SCHEMA, HOURLY_SCHEMA, RUN_KEY, STATION_KEY
@@ -16,6 +14,7 @@ from petrichor.sources.payloads import (
     Resolution,
     current_entries,
     decode_with_quarantine,
+    of_resolution,
 )
 from petrichor.sources.tables import current_daily, current_hourly, read_table
 from petrichor.sources.workspace import is_finished, output_folder
@@ -37,6 +36,15 @@ def raw_table(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return write_csv(raw_from_caches(spark, data_dir), f"{output_dir}/raw")
 
 
+def landed_history(
+    spark: SparkSession, data_dir: str, output_dir: str, kind: Resolution
+) -> DataFrame:
+    """The entries that count in the daily or hourly history responses; bad ones are quarantined."""
+    payloads = of_resolution(read_table(spark, data_dir, "archive_payloads"), kind)
+    decoded = decode_with_quarantine(payloads, f"{output_dir}/quarantine/{kind.name}")
+    return current_entries(decoded, kind, STATION_KEY)
+
+
 def collect_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_caches: bool = True
 ) -> DataFrame:
@@ -47,16 +55,12 @@ def collect_history(
     """
     output_dir = output_folder(spark, output_dir, "collect-history")
 
-    @cache
-    def decoded() -> DataFrame:
-        payloads = read_table(spark, data_dir, "archive_payloads")
-        return decode_with_quarantine(payloads, f"{output_dir}/quarantine/archive")
-
     def cached(kind: Resolution, schema: str) -> DataFrame:
         path = f"{output_dir}/{kind.name}_cache"
         if reuse_caches and is_finished(spark, path):
             return read_csv(spark, path, schema)
-        return write_csv(current_entries(decoded(), kind, STATION_KEY).drop(*ENTRY_VERSION), path)
+        entries = landed_history(spark, data_dir, output_dir, kind)
+        return write_csv(entries.drop(*ENTRY_VERSION), path)
 
     daily = cached(DAILY, DAILY_SCHEMA)
     hourly = cached(HOURLY, HOURLY_SCHEMA)
@@ -68,7 +72,7 @@ def recent_windows(
 ) -> DataFrame:
     """The raw table of each forecast run, cut to the days around its issue date."""
 
-    def in_window(time: str):
+    def in_window(time: str) -> Column:
         return F.datediff(F.to_date(time), "issue_date").between(-days_before, days_after)
 
     daily = current_entries(decoded, DAILY, RUN_KEY).where(in_window("obs_date"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from petrichor.columns import DAILY_MEASURES, DAY_KEY, LABEL, MODEL_INPUTS, RUN_KEY
 from petrichor.defaults import RECENT_DAYS_AFTER
-from petrichor.functions.metrics import correlation
+from petrichor.functions.metrics import correlation, spread
 from petrichor.functions.weather import shortest_turn
 from petrichor.operators.folds import in_holdout
 from petrichor.operators.reshape import complete, stacked
@@ -73,10 +73,10 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("feature")
         .agg(
             F.avg(train).alias("train_mean"),
-            F.stddev_pop(train).alias("train_std"),
+            spread(train).alias("train_std"),
             F.avg(test).alias("test_mean"),
-            F.stddev_pop(test).alias("test_std"),
-            F.try_divide(F.avg(test) - F.avg(train), F.stddev_pop(train)).alias("mean_shift"),
+            spread(test).alias("test_std"),
+            F.try_divide(F.avg(test) - F.avg(train), spread(train)).alias("mean_shift"),
             correlation(train, label).alias("label_correlation"),
         )
     )

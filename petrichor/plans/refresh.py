@@ -12,9 +12,9 @@ from petrichor.columns import DAY_KEY, FEATURE_SCHEMA, LABEL, MODEL_INPUTS, RAW_
 from petrichor.operators.dayparts import daypart_readings, join_dayparts
 from petrichor.operators.features import affected_stretches, labelled_features
 from petrichor.operators.versions import latest, merge_versions
-from petrichor.plans.collection import raw_from_caches
+from petrichor.plans.collection import landed_history, raw_from_caches
 from petrichor.sources.keyed_table import KeyedTable
-from petrichor.sources.payloads import DAILY, HOURLY, current_entries, decode_with_quarantine
+from petrichor.sources.payloads import DAILY, HOURLY
 from petrichor.sources.tables import read_table
 from petrichor.sources.workspace import materialize, output_folder
 
@@ -40,12 +40,10 @@ def refresh_features(
     if not features.has_begun():
         raw.upsert(_as_revision(raw_from_caches(spark, data_dir), 0))
         features.upsert(_as_revision(labelled_features(raw.read()), 0))
-    revision = (raw.greatest("revision") or 0) + 1
+    revision = (raw.versions().agg(F.max("revision")).first()[0] or 0) + 1
 
-    payloads = read_table(spark, data_dir, "archive_payloads")
-    decoded = decode_with_quarantine(payloads, f"{output_dir}/quarantine/archive")
-    daily = current_entries(decoded, DAILY, STATION_KEY)
-    hourly = daypart_readings(current_entries(decoded, HOURLY, STATION_KEY))
+    daily = landed_history(spark, data_dir, output_dir, DAILY)
+    hourly = daypart_readings(landed_history(spark, data_dir, output_dir, HOURLY))
     days = materialize(daily.select(*DAY_KEY).union(hourly.select(*DAY_KEY)).distinct())
     first_day, last_day = days.agg(F.min("obs_date"), F.max("obs_date")).first()
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark renders the plan for its listeners after every stage, by default at full length.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One feature plan compiles dozens of classes; the default of 100 evicts them between jobs.

@@ -76,6 +76,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders inside this one for which ``is_finished`` holds."""
+    file_system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")
+    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -11,8 +11,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Hundreds of short queries end before the JVM's slower optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving exposes any step that treats wall-clock time as an instant.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -6,7 +6,7 @@ from petrichor.plans.features import features_from_caches
 from petrichor.sources.keyed_table import KeyedTable
 from petrichor.sources.workspace import small_table
 from tests.builders import daily_row, daily_series, day, hourly_series, land, reading, response
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, break_off, column
 
 SCHEMA = "obs_date date, revision int, x double"
 
@@ -16,23 +16,31 @@ def table(spark, output_dir):
     return KeyedTable(spark, output_dir, SCHEMA, ("obs_date",), ("revision",), "obs_date")
 
 
-def upsert(table, *rows, deleted=None):
+def upsert(table, *rows, deleted=False):
     dated = [(day(offset), revision, x) for offset, revision, x in rows]
     table.upsert(small_table(table.spark, dated, SCHEMA), deleted)
 
 
-def test_a_keyed_table_shows_the_greatest_version_of_each_key(table, tmp_path):
+def test_a_keyed_table_shows_the_greatest_version_of_each_key(table):
     assert table.read().count() == 0
     upsert(table, (0, 2, 1.0), (1, 2, 2.0), (400, 2, 3.0))
     upsert(table, (0, 1, 9.0), (1, 3, None), (1, 3, None))
     assert column(table.read(), "x") == [1, None, 3]
     assert column(table.read(visible=F.col("revision") < 2), "x") == [9]
 
-    upsert(table, (0, 3, None), deleted=F.lit(True))
+    upsert(table, (0, 3, None), deleted=True)
     assert column(table.read(), "obs_date") == [day(1), day(400)]
-    compacted = table.compact_to(str(tmp_path / "compacted"))
-    assert_same_rows(compacted.read(), table.read())
-    assert table.spark.read.parquet(compacted.path).count() == 2
+
+
+def test_compacting_changes_no_row_even_if_it_is_stopped(table):
+    upsert(table, (0, 1, 1.0), (1, 1, 2.0), (400, 1, 3.0))
+    table.compact()
+    break_off(f"{table.path}/generation=1")
+    upsert(table, (0, 2, None), (1, 2, 4.0), deleted=F.col("x").isNull())
+    for generation in (0, 1, 2):
+        assert (table.generation(), column(table.read(), "x")) == (generation, [4, 3])
+        table.compact()
+    assert table.versions().count() == 3
 
 
 def test_a_lookup_returns_only_the_wanted_keys(spark, table):

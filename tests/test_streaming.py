@@ -42,6 +42,7 @@ def test_shuffled_repeated_and_replayed_input(
     names, statement = JOBS[kind]
     model = [supplied_ensemble(spark, small_sample)] if kind is forecasts.LatestForecast else []
     job = kind(spark, output_dir, *model)
+    monkeypatch.setattr("petrichor.streaming.job.BATCHES_PER_COMPACTION", 1)
 
     def deliver(start: float, end: float):
         for name in names:
@@ -58,11 +59,11 @@ def test_shuffled_repeated_and_replayed_input(
 
     job.catch_up(deliver(0, 0.6))
     stream = deliver(0.4, 1)
-    monkeypatch.setattr(job, "process", stop_before_the_commit)
+    job.process = stop_before_the_commit
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         job.catch_up(stream)
-    monkeypatch.undo()
-    assert_same_rows(job.catch_up(stream), run_sql(statement, small_sample))
+    restarted = kind(spark, output_dir, *model)
+    assert_same_rows(restarted.catch_up(stream), run_sql(statement, small_sample))
 
 
 def test_streaming_a_missing_table_is_an_error(spark, data_dir):
