@@ -1,6 +1,7 @@
 """Single-row weather and calendar expressions."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def nan_to_null(name: str) -> Column:
     return F.expr(f"nanvl(`{name}`, NULL)")
 
 
+def any_null(names: Iterable[str]) -> Column:
+    """Whether any of the columns lacks a value."""
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names))
+
+
 def is_wet(precipitation: Column, threshold: float = RAIN_THRESHOLD_MM) -> Column:
     """Whether precipitation is strictly above the threshold; a missing reading is dry."""
     return F.coalesce(precipitation > threshold, F.lit(False))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from petrichor.defaults import MAX_FILLED_ROWS
+from petrichor.functions.weather import any_null
 
 
 def fill_gaps(
@@ -45,13 +46,16 @@ def fill_gaps_by_day(
     """``fill_gaps`` for sub-daily series of any length. Keys and times must not be null.
 
     Readings are only ever sorted within one day of one series, so a busy station spreads over the
-    cluster. Neighbours that lie on other days come from a window over one summary row per day.
+    cluster. Neighbours that lie on other days come from a window over one summary row per day, and
+    only the days that have a gap are searched at all.
     """
     day = [*keys, "_day"]
-    # Both sides of the join below share one shuffle if they state the filter that it implies.
+    # The join below implies this filter. Stated for all branches, it lets them share shuffles.
     has_day = " AND ".join(f"{name} IS NOT NULL" for name in day)
-    dated = rows.withColumn("_day", F.to_date(time)).where(has_day).repartition(*day)
-    located = _with_neighbours(dated, day, time, measures, limit)
+    dated = rows.withColumn("_day", F.to_date(time)).where(has_day)
+    by_day = dated.repartition(*day)
+    beyond = _neighbours_beyond_day(by_day, keys, time, measures)
+    located = _with_neighbours(by_day.join(beyond, day), day, time, measures, limit)
 
     nearest = {}
     for measure in measures:
@@ -60,9 +64,11 @@ def fill_gaps_by_day(
             earlier, later = f"_prev_{field}_{measure}", f"_next_{field}_{measure}"
             nearest[earlier] = f"coalesce({earlier}, IF({near_enough}, {earlier}_beyond, NULL))"
             nearest[later] = f"coalesce({later}, {later}_beyond)"
-    joined = located.join(_neighbours_beyond_day(located, keys, measures), day, "left")
-    completed = joined.withColumns({name: F.expr(text) for name, text in nearest.items()})
-    return _fill(completed, measures).select(*rows.columns, "n_filled")
+    completed = located.withColumns({name: F.expr(text) for name, text in nearest.items()})
+    filled = _fill(completed.where(any_null(measures)), measures)
+    untouched = dated.where(~any_null(measures)).withColumn("n_filled", F.lit(0))
+    columns = [*rows.columns, "n_filled"]
+    return filled.select(columns).union(untouched.select(columns))
 
 
 def _forwards(keys: Sequence[str], order: str) -> str:
@@ -82,6 +88,16 @@ def _if_observed(measure: str, column: str) -> str:
     return f"IF({measure} IS NULL, NULL, {column})"
 
 
+def _with_clock(rows: DataFrame, time: str) -> DataFrame:
+    """Add the time as a number: days, or microseconds on the wall clock."""
+    if isinstance(rows.schema[time].dataType, DateType):
+        clock = f"unix_date({time})"
+    else:
+        # Unlike unix_micros, this subtraction involves no time zone.
+        clock = f"CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)) * 1000000"
+    return rows.selectExpr("*", f"double({clock}) AS _clock")
+
+
 def _with_neighbours(
     rows: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str], limit: int
 ) -> DataFrame:
@@ -96,13 +112,8 @@ def _with_neighbours(
             ),
         ]
 
-    if isinstance(rows.schema[time].dataType, DateType):
-        clock = f"unix_date({time})"
-    else:
-        # Microseconds, by a subtraction that unlike unix_micros involves no time zone.
-        clock = f"CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)) * 1000000"
     return (
-        rows.selectExpr("*", f"double({clock}) AS _clock")
+        _with_clock(rows, time)
         .selectExpr("*", *neighbours("next", "min", _later(keys, time)))
         .selectExpr(
             "*",
@@ -114,12 +125,11 @@ def _with_neighbours(
 
 
 def _neighbours_beyond_day(
-    located: DataFrame, keys: Sequence[str], measures: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str]
 ) -> DataFrame:
     """For each day with a null: the nearest observations on other days, and the rows in between."""
     earlier, later = _earlier(keys, "_day"), _later(keys, "_day")
-    any_null = " OR ".join(f"{measure} IS NULL" for measure in measures)
-    summary, carried = ["count(*) AS _n_rows", f"bool_or({any_null}) AS _has_gap"], []
+    summary, carried = ["count(*) AS _n_rows"], []
     for measure in measures:
         clock = _if_observed(measure, "_clock")
         for side, pick, frame in (("prev", "max", earlier), ("next", "min", later)):
@@ -132,8 +142,10 @@ def _neighbours_beyond_day(
         last_observed = f"max(_offset + _last_row_{measure}) OVER {earlier}"
         carried.append(f"_offset - {last_observed} AS _rows_since_{measure}")
     return (
-        located.groupBy(*keys, "_day")
-        .agg(*map(F.expr, summary))
+        _with_clock(rows, time)
+        .selectExpr("*", f"row_number() OVER ({_forwards([*keys, '_day'], time)}) AS _row")
+        .groupBy(*keys, "_day")
+        .agg(F.bool_or(any_null(measures)).alias("_has_gap"), *map(F.expr, summary))
         .selectExpr("*", f"coalesce(sum(_n_rows) OVER {earlier}, 0) AS _offset")
         .selectExpr(*keys, "_day", "_has_gap", *carried)
         .where("_has_gap")

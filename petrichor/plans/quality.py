@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from petrichor.columns import DAILY_MEASURES, DAY_KEY, MODEL_INPUTS, RAW_MEASURES, READING_KEY
 from petrichor.defaults import HISTORY_START, HOURLY_CHUNK_YEARS, MAX_FILLED_ROWS
+from petrichor.functions.weather import any_null
 from petrichor.operators.dayparts import with_local_date
 from petrichor.operators.features import WARM_UP_ROWS, derive_inputs
 from petrichor.operators.reshape import stacked
@@ -94,7 +95,7 @@ def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         current_daily(spark, data_dir)
         .withColumns(counts)
-        .where(_any_null(DAILY_MEASURES))
+        .where(any_null(DAILY_MEASURES))
         .select(*DAY_KEY, stacked("measure", by_measure))
         .where(F.col("value").isNull())
         .groupBy("station_id", "measure", "seen", "total")
@@ -153,8 +154,8 @@ def feature_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     fates = {
         "warm_up": F.col("row_no") <= WARM_UP_ROWS,
         "last": is_last_row(in_date_order()),
-        "own_missing": _any_null(RAW_MEASURES),
-        "history_missing": _any_null(MODEL_INPUTS),
+        "own_missing": any_null(RAW_MEASURES),
+        "history_missing": any_null(MODEL_INPUTS),
         "kept": F.lit(True),
     }
     first_that_fits = F.coalesce(*(F.when(test, fate) for fate, test in fates.items()))
@@ -198,7 +199,3 @@ def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(change).alias("max_abs_change"),
         )
     )
-
-
-def _any_null(names: tuple[str, ...]) -> Column:
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))

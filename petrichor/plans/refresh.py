@@ -13,6 +13,7 @@ from petrichor.operators.dayparts import daypart_readings, join_dayparts
 from petrichor.operators.features import affected_stretches, labelled_features
 from petrichor.operators.versions import latest, merge_versions
 from petrichor.plans.collection import landed_history, raw_from_caches
+from petrichor.session import side_by_side
 from petrichor.sources.keyed_table import KeyedTable
 from petrichor.sources.payloads import DAILY, HOURLY
 from petrichor.sources.tables import read_table
@@ -37,28 +38,15 @@ def refresh_features(
     output_dir = output_folder(spark, output_dir, "refresh-features")
     raw = _revised_table(spark, f"{output_dir}/raw_store", RAW_SCHEMA)
     features = stored_features(spark, output_dir)
-    if not features.has_begun():
-        raw.upsert(_as_revision(raw_from_caches(spark, data_dir), 0))
-        features.upsert(_as_revision(labelled_features(raw.read()), 0))
-    revision = (raw.versions().agg(F.max("revision")).first()[0] or 0) + 1
 
-    daily = landed_history(spark, data_dir, output_dir, DAILY)
-    hourly = daypart_readings(landed_history(spark, data_dir, output_dir, HOURLY))
-    days = materialize(daily.select(*DAY_KEY).union(hourly.select(*DAY_KEY)).distinct())
-    first_day, last_day = days.agg(F.min("obs_date"), F.max("obs_date")).first()
-
-    def merged(cache: DataFrame, incoming: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        in_range = cache.where(F.col("obs_date").between(F.lit(first_day), F.lit(last_day)))
-        # Rebalancing frees Spark to split a join partition that holds very many copies of a row.
-        versions = in_range.join(days, list(DAY_KEY), "left_semi").hint("rebalance")
-        return merge_versions(latest(versions, keys), incoming, keys)
+    def begin() -> None:
+        if not features.has_begun():
+            raw.upsert(_as_revision(raw_from_caches(spark, data_dir), 0))
+            features.upsert(_as_revision(labelled_features(raw.read()), 0))
 
-    hourly_cache = daypart_readings(read_table(spark, data_dir, "hourly_obs"))
-    rebuilt_days = join_dayparts(
-        merged(read_table(spark, data_dir, "daily_obs"), daily, DAY_KEY),
-        merged(hourly_cache, hourly, (*DAY_KEY, "obs_time")),
-    )
-    raw.upsert(_as_revision(rebuilt_days, revision))
+    _, days = side_by_side(spark, begin, lambda: _merged_days(spark, data_dir, output_dir))
+    revision = (raw.versions().agg(F.max("revision")).first()[0] or 0) + 1
+    raw.upsert(_as_revision(days, revision))
 
     stretches = materialize(affected_stretches(raw.read(matching=days.select(*STATION_KEY)), days))
     affected = stretches.where("affected").select(*DAY_KEY)
@@ -91,6 +79,25 @@ def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _merged_days(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The raw rows of the days that the responses cover, with those merged into the caches."""
+    daily = landed_history(spark, data_dir, output_dir, DAILY)
+    hourly = daypart_readings(landed_history(spark, data_dir, output_dir, HOURLY))
+    days = materialize(daily.select(*DAY_KEY).union(hourly.select(*DAY_KEY)).distinct())
+    first_day, last_day = days.agg(F.min("obs_date"), F.max("obs_date")).first()
+
+    def merged(cache: DataFrame, incoming: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        in_range = cache.where(F.col("obs_date").between(F.lit(first_day), F.lit(last_day)))
+        # Rebalancing frees Spark to split a join partition that holds very many copies of a row.
+        versions = in_range.join(days, list(DAY_KEY), "left_semi").hint("rebalance")
+        return merge_versions(latest(versions, keys), incoming, keys)
+
+    hourly_cache = daypart_readings(read_table(spark, data_dir, "hourly_obs"))
+    merged_daily = merged(read_table(spark, data_dir, "daily_obs"), daily, DAY_KEY)
+    merged_hourly = merged(hourly_cache, hourly, (*DAY_KEY, "obs_time"))
+    return materialize(join_dayparts(merged_daily, merged_hourly))
+
+
 def _revised_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{schema}, revision bigint", DAY_KEY, ("revision",))
 
