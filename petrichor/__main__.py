@@ -5,11 +5,12 @@ import logging
 from collections.abc import Sequence
 
 from petrichor.plans import runs
+from petrichor.plans.forecast import in_words, published_forecast
 from petrichor.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Start the chosen run and show the first rows of its result."""
+    """Start the chosen run and show the first stations' forecast."""
     parser = argparse.ArgumentParser(prog="petrichor", description=runs.__doc__)
     parser.add_argument("data_dir", help="folder of the input tables")
     parser.add_argument("output_dir", help="folder for tables, model, reports and forecast")
@@ -23,7 +24,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         run = runs.predict_only
     else:
         run = runs.retrain_run if options.retrain else runs.full_run
-    run(build_session(), options.data_dir, options.output_dir).show(truncate=False)
+    spark = build_session()
+    run(spark, options.data_dir, options.output_dir)
+    forecast = published_forecast(spark, options.output_dir).sort("station_id", "prediction_date")
+    forecast.select("station_id", *in_words()).show()
 
 
 if __name__ == "__main__":

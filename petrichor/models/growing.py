@@ -111,7 +111,11 @@ class Learner:
 def _grow(
     bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, settings: BoostingSettings
 ) -> np.ndarray:
-    """Choose splits greedily from histograms, whose cells are ``gradient + hessian * 1j``."""
+    """Choose splits greedily from histograms of inputs x bins.
+
+    A cell holds ``gradient + hessian * 1j``, so that one pass sums both. A second layer counts
+    rows, if the settings restrict them.
+    """
     n_inputs, n_rows = bins.shape
     cells = np.add(bins.T, np.arange(n_inputs, dtype=np.uint16) * N_BINS, order="C")
     derivatives = gradient + 1j * hessian
@@ -138,6 +142,7 @@ def _grow(
             goes_right = bins[split[0], rows] > split[1]
             children = (2 * node + 1, rows[~goes_right]), (2 * node + 2, rows[goes_right])
             smaller, larger = sorted(children, key=lambda child: len(child[1]))
+            # The larger child's histogram is what the smaller one leaves of the parent's.
             smaller_sums = histogram(smaller[1])
             open_nodes += [(*smaller, smaller_sums), (*larger, sums - smaller_sums)]
     return shape
@@ -149,7 +154,8 @@ def _best_split(histogram: np.ndarray, settings: BoostingSettings) -> tuple[int,
     g_left, h_left = running[0].real.copy(), running[0].imag.copy()
     g_right, h_right = g_left[:, -1:] - g_left, h_left[:, -1:] - h_left
     allowed = np.minimum(h_left, h_right) >= max(settings.min_child_weight, _MIN_HESSIAN)
-    for n_left in running[1:].real:
+    if settings.min_leaf_rows > 1:
+        n_left = running[1].real
         allowed &= np.minimum(n_left, n_left[:, -1:] - n_left) >= settings.min_leaf_rows
     penalty = max(settings.l2_penalty, _MIN_HESSIAN)
     score = g_left**2 / (h_left + penalty) + g_right**2 / (h_right + penalty)
@@ -167,12 +173,14 @@ def assemble(
 ) -> Trees:
     """Finished trees from their shapes and slot sums. The first takes in the prior log-odds."""
     n_trees, _, n_slots = sums.shape
+    # Sums, value and score of every heap position, from the slots below it.
     levels = [sums.reshape(n_trees, 2, 2**k, -1).sum(axis=3) for k in range(settings.max_depth + 1)]
     totals = np.concatenate(levels, axis=2)
     value = newton_values(totals, settings)
     score = -value * totals[:, 0] / settings.learning_rate
     value[0] += prior
 
+    # A position is a node if all its ancestors split. Nodes are numbered through all trees.
     splits = np.pad(shapes[:, 1] != NO_SPLIT, ((0, 0), (0, n_slots)))
     exists = np.ones_like(splits)
     for heap in range(1, splits.shape[1]):
@@ -180,6 +188,7 @@ def assemble(
         splits[:, heap] &= exists[:, heap]
     index = exists.cumsum().reshape(exists.shape) - 1
 
+    # One entry per node from here on; both sides of a leaf are the leaf itself.
     tree, heap = np.nonzero(exists)
     is_split = splits[tree, heap]
     sides = np.where(is_split[:, None], 2 * heap[:, None] + [1, 2], heap[:, None])
