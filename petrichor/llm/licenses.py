@@ -159,9 +159,9 @@ class _Batch:
             if threads is None:
                 return np.flatnonzero(self.ids == self.id_of[edge.word])[:, None] + (0, 1)
             return threads[self.ids[threads[:, 1]] == self.id_of[edge.word]] + (0, 1)
-        if threads is None or edge.most == 0:
+        if edge.most == 0 or (threads is None and edge.least == 0):
             return threads
-        starts, positions = threads.T
+        starts, positions = [np.arange(len(self.ids))] * 2 if threads is None else threads.T
         text_end = self.text_ends[np.searchsorted(self.text_ends, positions)]
         first, last = positions + edge.least, np.minimum(positions + edge.most, text_end)
         first[1:] = np.maximum(first[1:], last[:-1] + 1)
