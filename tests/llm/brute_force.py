@@ -111,3 +111,13 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
         gaps[gap] -= 1
         gaps[gap - length] += 1
     return n_sequences
+
+
+def count_sequences(pieces: list, capacity: int) -> int:
+    """The number of sequences of packed pieces, each of which must be gapless and not overfull."""
+    filled = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece["offset"]):
+        assert piece["offset"] == filled[piece["sequence_id"]]
+        filled[piece["sequence_id"]] += piece["length"]
+    assert max(filled.values(), default=0) <= capacity
+    return len(filled)
