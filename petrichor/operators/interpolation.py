@@ -153,10 +153,10 @@ def _neighbours_beyond_day(
 
 
 def _fill(located: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """An observed value is the start of its own line, so the one formula leaves it as it is.
+    """Leave observed values as they are, and put the others on the line between their neighbours.
 
-    It is kept short on purpose: with 15 measures, a longer one makes Spark generate a method too
-    large for the JVM to compile.
+    The formula is kept short on purpose: with 15 measures, a longer one makes Spark generate a
+    method too large for the JVM to compile.
     """
     filled, flags = {}, []
     for measure in measures:
@@ -164,6 +164,6 @@ def _fill(located: DataFrame, measures: Sequence[str]) -> DataFrame:
         last, end = f"_next_value_{measure}", f"_next_clock_{measure}"
         slope = f"IF({last} IS NULL, 0, try_divide({last} - {first}, {end} - {start}))"
         on_line = f"{slope} * (_clock - {start}) + {first}"
-        filled[measure] = F.expr(f"IF({start} < _reach, NULL, {on_line})")
+        filled[measure] = F.expr(f"coalesce({measure}, IF({start} < _reach, NULL, {on_line}))")
         flags.append(f"CASE WHEN {start} < _reach THEN 0 WHEN {start} < _clock THEN 1 ELSE 0 END")
     return located.withColumns({**filled, "n_filled": F.expr(" + ".join(flags))})

@@ -40,7 +40,8 @@ def verdicts(table: str, resolution: str) -> str:
     )
     not_numbers = each(
         "json_type(series, '$.#') NOT IN ('ARRAY', 'NULL') OR list_has_any("
-        "json_type(series, '$.#[*]'), ['VARCHAR', 'BOOLEAN', 'ARRAY', 'OBJECT'])",
+        "json_type(series, '$.#[*]'), ['VARCHAR', 'BOOLEAN', 'ARRAY', 'OBJECT']) OR list_bool_or("
+        "[isinf(try_cast(x AS DOUBLE)) FOR x IN json_extract_string(series, '$.#[*]')])",
         measures,
         " OR ",
     )

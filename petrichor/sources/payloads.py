@@ -7,10 +7,11 @@ and one per measure. Every response gets the first verdict that applies:
 ``bad_json``         the body is not exactly one complete JSON object
 ``no_series``        there is no series with an array named ``time``
 ``unequal_lengths``  a measure's array is longer or shorter than ``time``
-``bad_value``        a time does not exist, or a measure is no array of numbers and nulls
+``bad_value``        a time does not exist, or a measure is no array of finite numbers and nulls
 ``ok``               otherwise; absent measures and empty series are fine
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -75,6 +76,7 @@ def decode(payloads: DataFrame) -> DataFrame:
     is_ok = F.col("verdict") == "ok"
     return (
         payloads.dropDuplicates(["payload_id"])
+        .withColumn("_seal", F.sha2("response_body", 256))
         # Coming out of a generator, the parses cannot be repeated in the filters further down.
         .select("*", F.inline(F.array(F.struct(*parses))))
         .withColumns({kind.name: _typed_series(kind) for kind in _RESOLUTIONS})
@@ -134,23 +136,26 @@ def _series_member(kind: Resolution, value_type: str) -> str:
 
 
 def _parse(*members: str) -> Column:
-    """Parse a body as ``items[0]``; ``misfit`` is set if its syntax or a member's type is wrong.
+    """Parse a body as ``items[1]``; ``misfit`` is set if its syntax or a member's type is wrong.
 
-    Spark stops reading after the first JSON value. The body is therefore placed in an array before
-    an end mark, which becomes ``items[1]`` only if nothing trails the body.
+    Spark stops reading after the first JSON value. The body is therefore placed in an array between
+    two seals, which stay its neighbours only if it is one value. A seal is the body's own digest,
+    so no body can contain it.
     """
-    framed = F.concat(F.lit('{"items":['), "response_body", F.lit(',{"end_mark":"end"}]}'))
-    fields = ", ".join([*members, "end_mark string"])
+    seal = F.concat(F.lit('{"seal":"'), "_seal", F.lit('"}'))
+    items = F.concat(seal, F.lit(","), "response_body", F.lit(","), seal)
+    framed = F.concat(F.lit('{"items":['), items, F.lit("]}"))
+    fields = ", ".join([*members, "seal string"])
     return F.from_json(framed, f"items array<struct<{fields}>>, misfit string", _STRICT_JSON)
 
 
 def _body(parse: Column) -> Column:
-    return F.get(parse["items"], 0)
+    return F.get(parse["items"], 1)
 
 
 def _fits(parse: Column) -> Column:
-    reached_end = F.get(parse["items"], 1)["end_mark"].isNotNull()
-    return parse["misfit"].isNull() & _body(parse).isNotNull() & reached_end
+    opened, closed = (F.get(parse["items"], at)["seal"].eqNullSafe(F.col("_seal")) for at in (0, 2))
+    return parse["misfit"].isNull() & _body(parse).isNotNull() & opened & closed
 
 
 def _typed_series(kind: Resolution) -> Column:
@@ -171,9 +176,11 @@ def _shape_fault(series: Column, kind: Resolution) -> Column:
 def _verdict(kind: Resolution) -> Column:
     """Go by the typed parse. Only a body that does not fit it is parsed again to see why."""
     parse = F.col(f"_{kind.name}_parse")
-    has_bad_time = F.exists(F.col(kind.name)[kind.time_column], F.isnull)
+    typed, infinite = F.col(kind.name), F.lit([-math.inf, math.inf])
+    overflows = (F.arrays_overlap(typed[measure], infinite) for measure in kind.measures)
+    has_bad_value = F.greatest(F.exists(typed[kind.time_column], F.isnull), *overflows)
     if_typed = F.coalesce(
-        _shape_fault(_body(parse)[kind.name], kind), F.when(has_bad_time, "bad_value"), F.lit("ok")
+        _shape_fault(_body(parse)[kind.name], kind), F.when(has_bad_value, "bad_value"), F.lit("ok")
     )
     # A lambda over a one-element array names a parse, so that it runs only once.
     is_object = F.exists(F.array(_parse()), _fits)
