@@ -52,31 +52,31 @@ def approx_hourly_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     )
 
 
-def approx_network_coverage(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
+def approx_network_coverage(
+    spark: SparkSession, data_dir: str, standard_error: float = 0.01
+) -> DataFrame:
     """Distinct stations, station-days and readings in the hourly cache by month, year and overall.
 
-    The cache is read once into HyperLogLog sketches per month, which are merged for the longer
-    periods. Their standard error is about 1 / sqrt(2 ** precision).
+    The estimates depend only on HyperLogLog registers, each the maximum of some hashes. Repeated
+    rows, their order and their spread over files therefore change none of them.
     """
     identities = {
         "approx_stations": F.col("station_id"),
         "approx_station_days": F.xxhash64("station_id", F.to_date("obs_time")),
         "approx_readings": F.xxhash64("station_id", "obs_time"),
     }
-    periods = F.array(
-        F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all")
+    period = (
+        F.when(F.isnull("year"), "all")
+        .when(F.isnull("month"), F.format_string("%04d", "year"))
+        .otherwise(F.format_string("%04d-%02d", "year", "month"))
     )
     return (
         read_table(spark, data_dir, "hourly_obs")
-        .groupBy(F.year("obs_time").alias("year"), F.month("obs_time").alias("month"))
+        .withColumns({"year": F.year("obs_time"), "month": F.month("obs_time"), **identities})
+        .rollup("year", "month")
         .agg(
             F.count("*").alias("n_rows"),
-            *(F.hll_sketch_agg(value, precision).alias(name) for name, value in identities.items()),
-        )
-        .withColumn("period", F.explode(periods))
-        .groupBy("period")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in identities),
+            *(F.approx_count_distinct(name, standard_error).alias(name) for name in identities),
         )
+        .select(period.alias("period"), "n_rows", *identities)
     )

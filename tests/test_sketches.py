@@ -4,8 +4,8 @@ from petrichor.columns import HOURLY_MEASURES, MODEL_INPUTS
 from petrichor.operators.folds import in_holdout
 from petrichor.plans import sketches
 from petrichor.plans.collection_sql import CURRENT_HOURLY
-from tests.builders import sample_table
-from tests.support import run_sql
+from tests.builders import land, sample_table
+from tests.support import assert_same_rows, run_sql
 
 
 def assert_near_quantiles(estimates, quantiles, values, error):
@@ -50,3 +50,15 @@ def test_distinct_counts_are_within_five_percent(spark, sample):
         for estimate, time in zip(row[2:], ([], ["day"], ["obs_time"])):
             exact = len(periods[row.period].drop_duplicates(["station_id", *time]))
             assert abs(estimate - exact) <= max(0.05 * exact, 2)
+
+
+def test_repeated_rows_and_other_partitions_change_no_distinct_count(spark, sample, data_dir):
+    rows = sample_table(sample, "hourly_obs")
+    for part in (rows[50_000:], rows, rows[::10], rows[:50_000]):
+        land(data_dir, "hourly_obs", part)
+    finely_split = spark.newSession()
+    finely_split.conf.set("spark.sql.shuffle.partitions", 3)
+    finely_split.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    repeated = sketches.approx_network_coverage(finely_split, data_dir)
+    once = sketches.approx_network_coverage(spark, sample)
+    assert_same_rows(repeated.drop("n_rows"), once.drop("n_rows"))
