@@ -18,6 +18,7 @@ from petrichor.sources.workspace import materialize, small_table
 # Probabilities are kept this far from 0 and 1 before their log-odds are taken.
 CALIBRATION_MARGIN = 0.001
 
+_MAX_VERSIONS = 100_000
 _MAX_ITERATIONS = 200
 _LOSS_NOISE = 1e-12
 _SMALLEST_STEP = 1e-6
@@ -128,7 +129,10 @@ def _minimise(
         F.array(*(F.avg(F.col("_slope") * a) for a in directions)),
         F.array(*(F.avg(F.col("_curvature") * a * b) for a in directions for b in directions)),
     ]
-    trying = {row[0]: np.array(start) for row in versions.select("model_version").collect()}
+    listed = versions.select("model_version").take(_MAX_VERSIONS + 1)
+    if len(listed) > _MAX_VERSIONS:
+        raise ValueError(f"More than {_MAX_VERSIONS:,} model versions cannot be fitted in one call")
+    trying = {version: np.array(start) for (version,) in listed}
     best: dict[int, tuple[np.ndarray, float]] = {}
     for _ in range(_MAX_ITERATIONS):
         if not trying:
