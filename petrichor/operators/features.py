@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from petrichor.columns import (
@@ -34,6 +34,9 @@ from petrichor.operators.series import (
 # Rows at the start of a series that lack the history for some input.
 WARM_UP_ROWS = max(rows for _, rows in (LAGS | ROLLING_SUMS).values())
 
+# Inputs closer than this differ only by the order of a floating-point sum.
+INPUT_TOLERANCE = 1e-9
+
 
 def single_row_inputs() -> dict[str, Column]:
     """Calendar position and dew point."""
@@ -104,36 +107,63 @@ def unlabelled_features(
     )
 
 
-def affected_stretches(
-    raw: DataFrame, changed_days: DataFrame, threshold: float = RAIN_THRESHOLD_MM
+def count_changed_inputs(other: str) -> Column:
+    """In how many inputs a row differs from the struct column ``other``; null if one is null."""
+    differs = (f"int(abs({name} - {other}.{name}) > {INPUT_TOLERANCE})" for name in MODEL_INPUTS)
+    return F.expr(" + ".join(differs))
+
+
+def stretch_bounds(
+    raw: DataFrame, changes: DataFrame, threshold: float = RAIN_THRESHOLD_MM
 ) -> DataFrame:
-    """The raw rows needed to redo all features that the changed days can reach.
+    """Add to each station's (first_change, last_change) how far those changes can reach.
 
-    No fill or streak crosses a *barrier*: a dry row with all measures observed. So only the rows
-    from a station's last barrier before its first change are ``affected``. They are returned with
-    the rows back to a barrier at least a warm-up earlier, or to the start if there is none.
+    No fill or streak crosses a *barrier*: a dry row with all measures observed. So features are
+    affected only from the last barrier before the changes until a warm-up past the first one after
+    them. Redoing those needs the rows from a barrier a warm-up earlier until one barrier later.
+    A bound is null where ``raw`` holds too few barriers; the stretch then runs to the series' end.
     """
-    first_changes = changed_days.groupBy("station_id").agg(F.min("obs_date").alias("_first_change"))
-    newest_first = Window.partitionBy("station_id").orderBy(F.desc("obs_date"))
+    day = F.col("obs_date")
+    before, after = day < F.col("first_change"), day > F.col("last_change")
     barriers = (
         raw.dropna(subset=RAW_MEASURES)
         .where(~is_wet(F.col("precipitation_sum"), threshold))
-        .join(first_changes, "station_id")
-        .where(F.col("obs_date") < F.col("_first_change"))
-        .withColumn("_age", F.row_number().over(newest_first))
-        .where(F.col("_age") <= WARM_UP_ROWS + 1)
+        .join(changes, "station_id")
         .groupBy("station_id")
         .agg(
-            F.max("obs_date").alias("_affected_from"),
-            F.when(F.count("*") > WARM_UP_ROWS, F.min("obs_date")).alias("_needed_from"),
+            F.sort_array(F.collect_list(F.when(before, day)), asc=False).alias("earlier"),
+            F.sort_array(F.collect_list(F.when(after, day))).alias("later"),
+        )
+        .select(
+            "station_id",
+            F.get("earlier", WARM_UP_ROWS).alias("needed_from"),
+            F.get("earlier", 0).alias("affected_from"),
+            F.get("later", WARM_UP_ROWS).alias("affected_until"),
+            F.get("later", WARM_UP_ROWS + 1).alias("needed_until"),
         )
     )
+    return changes.join(barriers, "station_id", "left")
 
-    def reaches(bound: str) -> Column:
-        return F.col(bound).isNull() | (F.col("obs_date") >= F.col(bound))
 
-    return (
-        raw.join(first_changes.join(barriers, "station_id", "left"), "station_id")
-        .where(reaches("_needed_from"))
-        .select(*raw.columns, reaches("_affected_from").alias("affected"))
+def change_spans(changed_days: DataFrame) -> DataFrame:
+    """Each station's ``first_change`` and ``last_change``."""
+    return changed_days.groupBy("station_id").agg(
+        F.min("obs_date").alias("first_change"), F.max("obs_date").alias("last_change")
     )
+
+
+def affected_stretches(
+    raw: DataFrame, changed_days: DataFrame, threshold: float = RAIN_THRESHOLD_MM
+) -> DataFrame:
+    """The raw rows needed to redo all features that the changed days can reach.
+
+    The rows whose features may change are marked as ``affected``; see ``stretch_bounds``.
+    """
+
+    def within(name: str) -> Column:
+        first, last = (F.coalesce(f"{name}_{end}", "obs_date") for end in ("from", "until"))
+        return F.col("obs_date").between(first, last)
+
+    bounds = stretch_bounds(raw, change_spans(changed_days), threshold)
+    stretches = raw.join(bounds, "station_id").where(within("needed"))
+    return stretches.select(*raw.columns, within("affected").alias("affected"))

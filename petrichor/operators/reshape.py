@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from petrichor.sources.workspace import materialize
+
 
 def stacked(key: str, rows: Mapping[str | int, Mapping[str, Column]]) -> Column:
     """A generator that turns one row into several: one per ``key`` value, with the given fields."""
@@ -34,6 +36,16 @@ def complete(
     )
 
 
+def numbered(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``row_no``, counting from 0 by a unique key. Only sizes of ranges meet in one task."""
+    ranged = materialize(rows.repartitionByRange(key).withColumn("_range", F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy("_range").count().select("_range", earlier.alias("_earlier"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
+    row_no = (F.col("_earlier") + within).alias("row_no")
+    return ranged.join(offsets, "_range").select(*rows.columns, row_no)
+
+
 def rank_inputs(
     scores: DataFrame, by: Column, groups: Sequence[str] = (), top: int | None = None
 ) -> DataFrame:

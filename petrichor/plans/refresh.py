@@ -1,26 +1,46 @@
 """Bring the stored feature table up to date without rebuilding it.
 
 Raw rows are rebuilt only for the days that a response covers, and features only for the stretch of
-each series that those days can reach. The stretch is then compared with what is stored, so a
-refresh that is repeated, or stopped and rerun, writes just what is still missing.
+each series that the changed ones among them can reach. Only rows that differ from the stored ones
+are written, and the raw rows last. A stopped refresh therefore finds the same changes again, and a
+repeated one writes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrichor.columns import DAY_KEY, FEATURE_SCHEMA, LABEL, MODEL_INPUTS, RAW_SCHEMA, STATION_KEY
+from petrichor.columns import (
+    DAY_KEY,
+    FEATURE_SCHEMA,
+    LABEL,
+    MODEL_INPUTS,
+    RAW_MEASURES,
+    RAW_SCHEMA,
+    STATION_KEY,
+)
 from petrichor.operators.dayparts import daypart_readings, join_dayparts
-from petrichor.operators.features import affected_stretches, labelled_features
+from petrichor.operators.features import (
+    affected_stretches,
+    change_spans,
+    count_changed_inputs,
+    labelled_features,
+    stretch_bounds,
+)
 from petrichor.operators.versions import latest, merge_versions
 from petrichor.plans.collection import landed_history, raw_from_caches
 from petrichor.session import side_by_side
 from petrichor.sources.keyed_table import KeyedTable
 from petrichor.sources.payloads import DAILY, HOURLY
 from petrichor.sources.tables import read_table
-from petrichor.sources.workspace import materialize, output_folder
+from petrichor.sources.workspace import Counter, materialize, output_folder
 
-# Inputs closer than this differ only by the order of a floating-point sum.
-INPUT_TOLERANCE = 1e-9
+# Measures closer than this differ only by the order of a floating-point sum.
+MEASURE_TOLERANCE = 1e-11
+
+# Stored rows are looked up this many months around a change, and further only where needed.
+FIRST_REACH_MONTHS = 3
+
+_EXTENT_SCHEMA = "station_id bigint, first_date date, last_date date, revision bigint"
 
 
 def stored_features(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -38,22 +58,37 @@ def refresh_features(
     output_dir = output_folder(spark, output_dir, "refresh-features")
     raw = _revised_table(spark, f"{output_dir}/raw_store", RAW_SCHEMA)
     features = stored_features(spark, output_dir)
+    extents = KeyedTable(spark, f"{output_dir}/extents", _EXTENT_SCHEMA, STATION_KEY, ("revision",))
 
     def begin() -> None:
-        if not features.has_begun():
-            raw.upsert(_as_revision(raw_from_caches(spark, data_dir), 0))
-            features.upsert(_as_revision(labelled_features(raw.read()), 0))
+        if not extents.has_begun():
+            cached = materialize(raw_from_caches(spark, data_dir))
+            side_by_side(
+                spark,
+                lambda: raw.upsert(_as_revision(cached, 0)),
+                lambda: features.upsert(_as_revision(labelled_features(cached), 0)),
+            )
+            extents.upsert(_as_revision(change_spans(cached), 0).toDF(*extents.columns))
 
     _, days = side_by_side(spark, begin, lambda: _merged_days(spark, data_dir, output_dir))
-    revision = (raw.versions().agg(F.max("revision")).first()[0] or 0) + 1
-    raw.upsert(_as_revision(days, revision))
-
-    stretches = materialize(affected_stretches(raw.read(matching=days.select(*STATION_KEY)), days))
+    changed = materialize(_changed_days(raw.read(matching=days.select(*DAY_KEY)), days))
+    known_extents = extents.read(matching=changed.select(*STATION_KEY))
+    spans = materialize(
+        change_spans(changed)
+        .join(known_extents, "station_id", "left")
+        .withColumn("first_date", F.least("first_date", "first_change"))
+        .withColumn("last_date", F.greatest("last_date", "last_change"))
+    )
+    stretches = materialize(affected_stretches(_surroundings(raw, changed, spans), changed))
     affected = stretches.where("affected").select(*DAY_KEY)
     rebuilt = labelled_features(stretches, keep=["affected"]).where("affected")
     changes = materialize(feature_changes(features.read(matching=affected), rebuilt))
-    applied = _as_revision(changes.withColumnRenamed("new_label", LABEL), revision)
-    features.upsert(applied, deleted=F.col("change") == "deleted")
+    if not changed.isEmpty():
+        revision = Counter(spark, f"{output_dir}/_revisions").increment()
+        applied = _as_revision(changes.withColumnRenamed("new_label", LABEL), revision)
+        features.upsert(applied, deleted=F.col("change") == "deleted")
+        extents.upsert(_as_revision(spans, revision))
+        raw.upsert(_as_revision(changed, revision))
     return changes.select(*DAY_KEY, "change", "n_changed_inputs", "old_label", "new_label")
 
 
@@ -62,7 +97,6 @@ def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     previous = old.select(
         *DAY_KEY, F.struct(*MODEL_INPUTS).alias("old"), F.col(LABEL).alias("old_label")
     )
-    differs = [f"int(abs({name} - old.{name}) > {INPUT_TOLERANCE})" for name in MODEL_INPUTS]
     old_label, new_label = F.col("old_label"), F.col("new_label")
     change = (
         F.when(old_label.isNull(), "inserted")
@@ -72,13 +106,41 @@ def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return (
         new.withColumnRenamed(LABEL, "new_label")
         .join(previous, list(DAY_KEY), "full")
-        .withColumn("n_changed_inputs", F.expr(" + ".join(differs)))
+        .withColumn("n_changed_inputs", count_changed_inputs("old"))
         .withColumn("change", change)
         .where(F.col("change").isNotNull())
         .drop("old")
     )
 
 
+def _changed_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """The raw rows that are new or differ from the stored ones."""
+    old = stored.select(*DAY_KEY, F.struct(*RAW_MEASURES).alias("old"))
+    same = " AND ".join(
+        f"coalesce(abs({name} - old.{name}) <= {MEASURE_TOLERANCE}, {name} <=> old.{name})"
+        for name in RAW_MEASURES
+    )
+    return days.join(old, list(DAY_KEY), "left").where(f"old IS NULL OR NOT ({same})").drop("old")
+
+
+def _surroundings(raw: KeyedTable, changed: DataFrame, spans: DataFrame) -> DataFrame:
+    """The changed rows amid as many months of stored ones as each station's stretch needs."""
+    found, reach = changed.limit(0), FIRST_REACH_MONTHS
+    while not spans.isEmpty():
+        first = F.trunc(F.greatest(F.add_months("first_change", -reach), "first_date"), "month")
+        last = F.last_day(F.least(F.add_months("last_change", reach), "last_date"))
+        days = spans.select("station_id", F.explode(F.sequence(first, last)).alias("obs_date"))
+        unchanged = raw.read(matching=days).join(changed, list(DAY_KEY), "left_anti")
+        own_changes = changed.join(spans, "station_id", "left_semi")
+        rows = materialize(unchanged.drop("revision").unionByName(own_changes))
+        is_cut_short = (F.isnull("needed_from") & (first > F.col("first_date"))) | (
+            F.isnull("needed_until") & (last < F.col("last_date"))
+        )
+        spans = materialize(stretch_bounds(rows, spans).where(is_cut_short).select(spans.columns))
+        found, reach = found.unionByName(rows.join(spans, "station_id", "left_anti")), 4 * reach
+    return found
+
+
 def _merged_days(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """The raw rows of the days that the responses cover, with those merged into the caches."""
     daily = landed_history(spark, data_dir, output_dir, DAILY)
@@ -99,7 +161,8 @@ def _merged_days(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
 
 
 def _revised_table(spark: SparkSession, path: str, schema: str) -> KeyedTable:
-    return KeyedTable(spark, path, f"{schema}, revision bigint", DAY_KEY, ("revision",))
+    revised = f"{schema}, revision bigint"
+    return KeyedTable(spark, path, revised, DAY_KEY, ("revision",), "obs_date")
 
 
 def _as_revision(rows: DataFrame, revision: int) -> DataFrame:

@@ -29,11 +29,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run independent steps at once, so that their Spark jobs fill each other's gaps.
+def side_by_side(
+    spark: SparkSession, *steps: Callable[[], object], at_once: int | None = None
+) -> list:
+    """Run independent steps, all or ``at_once`` at a time, so that they fill each other's gaps.
 
     Returns their results in order, once all have ended. They inherit the caller's job group.
     """
-    with ThreadPoolExecutor(len(steps)) as threads:
+    with ThreadPoolExecutor(at_once or len(steps)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,28 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A ``scratch_folder`` that is removed when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, as a Parquet table that each of them can prune."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the table is removed."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield _store(rows, folder)
 
 
 @contextmanager
@@ -82,10 +99,49 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders inside this one for which ``is_finished`` holds."""
-    file_system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(path) or ()]
+
+
+def generations(spark: SparkSession, folder: str, finished: bool = True) -> list[int]:
+    """The sorted numbers of a folder's ``generation=N`` subfolders: finished ones, or all."""
+    found = glob(spark, f"{folder}/generation=*" + ("/_SUCCESS" if finished else ""))
+    return sorted(int(path.removesuffix("/_SUCCESS").rpartition("=")[2]) for path in found)
+
+
+def mark(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless it is there."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
+@dataclass(frozen=True)
+class Counter:
+    """A number that only grows. Each value is an empty file, so a step is never half done."""
+
+    spark: SparkSession
+    folder: str
+
+    def value(self) -> int | None:
+        """The number, or None if it was never set."""
+        files = glob(self.spark, f"{self.folder}/[0-9]*")
+        return max((int(file.rpartition("/")[2]) for file in files), default=None)
+
+    def advance_to(self, value: int) -> None:
+        """Raise the number to this value."""
+        mark(self.spark, f"{self.folder}/{value}")
+
+    def increment(self) -> int:
+        """Raise the number by one, at first to 1, and return it."""
+        self.advance_to(value := (self.value() or 0) + 1)
+        return value
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _resolve(spark: SparkSession, location: str):

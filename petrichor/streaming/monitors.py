@@ -17,32 +17,40 @@ TOTALS = {"precip_last_7": 7, "precip_last_30": 30}
 # Accuracy of a coin flip.
 BASELINE_ACCURACY = 0.5
 
-_YEAR_KEY = ("station_id", "year_start")
-_MONTH_KEY = ("model_version", "month_start")
+_STATION_MONTH = ("station_id", "year_start", "month_start")
+_STATION_YEAR = ("station_id", "year_start")
+_VERSION_MONTH = ("model_version", "month_start")
 
 
 class StationState(StreamJob):
     """Publishes each station's wet run and trailing rain totals.
 
     A late row can join two wet runs of any length, so no history may be forgotten. It is summarised
-    per station and year, though: a batch rereads only the years it touches.
+    by month and by year, though. A batch rereads the days of the months that it touches, the month
+    summaries of those years, and the year summaries of those stations.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         year = "station_id bigint, year_start date"
-        day = f"{year}, obs_date date, precipitation_sum double, fetched_at timestamp_ntz"
-        span = "n_dates bigint, last_date date, wet_run int"
-        state = f"station_id bigint, {span}, {typed(TOTALS)}"
-        self.days = self.table("days", day, (*_YEAR_KEY, "obs_date"), dated_by="year_start")
-        self.years = self.derived_table("years", f"{year}, {span}, recent array<double>", _YEAR_KEY)
+        month = f"{year}, month_start date"
+        day = f"{month}, obs_date date, precipitation_sum double, fetched_at timestamp_ntz"
+        ending = "n_dates bigint, last_date date, wet_run int"
+        span = f"{ending}, recent array<double>"
+        state = f"station_id bigint, {ending}, {typed(TOTALS)}"
+        self.days = self.table("days", day, (*_STATION_MONTH, "obs_date"), dated_by="month_start")
+        self.months = self.derived_table(
+            "months", f"{month}, {span}", _STATION_MONTH, dated_by="year_start"
+        )
+        self.years = self.derived_table("years", f"{year}, {span}", _STATION_YEAR)
         self.state = self.derived_table("state", state, STATION_KEY)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = batch.withColumn("year_start", F.trunc("obs_date", "year"))
+        periods = {f"{unit}_start": F.trunc("obs_date", unit) for unit in ("year", "month")}
+        arrived = batch.withColumns(periods)
         self.days.upsert_latest(arrived)
         rain = F.col("precipitation_sum")
-        days = self.days.read(matching=arrived.select(*_YEAR_KEY)).withColumns(
+        days = self.days.read(matching=arrived.select(*_STATION_MONTH)).withColumns(
             {
                 "n_dates": F.lit(1).cast("long"),
                 "last_date": F.col("obs_date"),
@@ -50,7 +58,9 @@ class StationState(StreamJob):
                 "recent": F.array(rain),
             }
         )
-        self.years.upsert(stamped(_join_spans(days, _YEAR_KEY), batch_no))
+        self.months.upsert(stamped(_join_spans(days, _STATION_MONTH), batch_no))
+        months = self.months.read(matching=arrived.select(*_STATION_YEAR))
+        self.years.upsert(stamped(_join_spans(months, _STATION_YEAR), batch_no))
         stations = _join_spans(self.years.read(matching=arrived.select(*STATION_KEY)), STATION_KEY)
         totals = {name: _total_of_newest(rows) for name, rows in TOTALS.items()}
         self.state.upsert(stamped(stations.withColumns(totals), batch_no))
@@ -62,40 +72,39 @@ class StationState(StreamJob):
 class AccuracyMonitor(StreamJob):
     """Counts outcomes per model version and month.
 
-    A batch adds what its predictions count as now and takes back what they counted as before it, so
-    the rest of the month is never recounted.
+    Counts are kept per partition of the stored scores, and a batch recounts the partitions that it
+    touches. A rescoring thus withdraws the earlier row without that row being needed again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        scores = f"{SCHEMAS['member_scores']}, batch_no bigint"
-        counts = f"model_version int, month_start date, {typed(metrics.OUTCOMES, 'bigint')}"
-        self.scores = self.table("scores", scores, SCORE_KEY, ("scored_at",), "base_date")
-        self.counts = self.derived_table("monitor", counts, _MONTH_KEY)
+        outcomes = typed(metrics.OUTCOMES, "bigint")
+        self.scores = self.table(
+            "scores", SCHEMAS["member_scores"], SCORE_KEY, ("scored_at",), dated_by="base_date"
+        )
+        self.counts = self.derived_table(
+            "monitor",
+            f"model_version int, month_start date, bucket bigint, {outcomes}",
+            (*_VERSION_MONTH, "bucket"),
+            bucketed_by=None,
+        )
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.scores.upsert_latest(stamped(batch, batch_no))
-        # A stopped attempt at this batch may have left rows behind; they are no starting point.
-        earlier = F.col("batch_no") < batch_no
-        keys, months = batch.select(*SCORE_KEY), batch.select("model_version", _month_start())
-        added = _monthly_outcomes(self.scores.read(matching=keys))
-        withdrawn = _monthly_outcomes(self.scores.read(matching=keys, visible=earlier))
-        updated = (
-            self.counts.read(matching=months, visible=earlier)
-            .drop("batch_no")
-            .unionByName(added)
-            .unionByName(withdrawn.withColumns({name: -F.col(name) for name in metrics.OUTCOMES}))
-            .groupBy(*_MONTH_KEY)
-            .agg(*metrics.summed_outcomes())
-        )
-        self.counts.upsert(stamped(updated, batch_no))
+        self.scores.upsert_latest(batch)
+        group = ["model_version", *self.scores.partition()]
+        current = verifiable(self.scores.read_partitions(batch))
+        recounted = current.groupBy(*group).agg(*metrics.outcome_counts())
+        touched = batch.select(*group).distinct().join(recounted, list(self.counts.keys), "left")
+        self.counts.upsert(stamped(touched.fillna(0), batch_no))
 
     def result(self) -> DataFrame:
         return (
             self.counts.read()
+            .groupBy(*_VERSION_MONTH)
+            .agg(*metrics.summed_outcomes())
             .where(metrics.n_outcomes() > 0)
             .select(
-                *_MONTH_KEY,
+                *_VERSION_MONTH,
                 *metrics.OUTCOMES,
                 metrics.accuracy().alias("accuracy"),
                 metrics.f1().alias("f1"),
@@ -121,7 +130,7 @@ def stream_accuracy_monitor(
 
 
 def _join_spans(spans: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Join adjacent spans of rows into one: the days of a year, or the years of a station.
+    """Join adjacent spans of rows into one: days into a month, or months into a year.
 
     A span has ``n_dates`` rows up to ``last_date``, ends on ``wet_run`` wet ones, and lists its
     ``recent`` precipitation, newest first.
@@ -147,12 +156,3 @@ def _join_spans(spans: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 def _total_of_newest(rows: int) -> Column:
     total = F.aggregate(F.slice("recent", 1, rows), F.lit(0.0), lambda so_far, mm: so_far + mm)
     return F.when(F.col("n_dates") >= rows, total)
-
-
-def _month_start() -> Column:
-    return F.trunc("base_date", "month").alias("month_start")
-
-
-def _monthly_outcomes(scores: DataFrame) -> DataFrame:
-    by_month = verifiable(scores).groupBy("model_version", _month_start())
-    return by_month.agg(*metrics.outcome_counts())

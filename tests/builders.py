@@ -46,6 +46,14 @@ def land(data_dir: str, name: str, rows: list[dict] | pa.Table) -> None:
     pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def land_history(data_dir: str, daily_rows: list[dict]) -> None:
+    """Land daily rows, each with a morning and an afternoon reading."""
+    land(data_dir, "daily_obs", daily_rows)
+    days = [((row["obs_date"] - day(0)).days, row["station_id"]) for row in daily_rows]
+    readings = [reading(24 * n + hour, station) for n, station in days for hour in (7, 16)]
+    land(data_dir, "hourly_obs", readings)
+
+
 def sample_table(folder: str, name: str) -> pa.Table:
     return pq.read_table(f"{folder}/{name}.parquet")
 

@@ -1,7 +1,12 @@
+import re
+from collections import defaultdict
+from datetime import date
+
 import pytest
 
 from petrichor.plans.features import features_from_caches
 from petrichor.session import build_session
+from petrichor.sources.keyed_table import KeyedTable
 from petrichor.sources.workspace import materialize
 from tests.support import sample_dir
 
@@ -42,3 +47,18 @@ def data_dir(tmp_path):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def months_read(monkeypatch):
+    """By name of keyed table, the months whose files have been read since the test began."""
+    months, versions = defaultdict(set), KeyedTable.versions
+
+    def noting_files(table, *arguments):
+        rows = versions(table, *arguments)
+        for name, month in re.findall(r"(\w+)/_month=([\d-]+)", " ".join(rows.inputFiles())):
+            months[name].add(date.fromisoformat(month))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "versions", noting_files)
+    return months
