@@ -3,9 +3,11 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from petrichor.plans import runs
 from petrichor.plans.forecast import in_words, published_forecast
+from petrichor.plans.training import STANDARD, Recipe
 from petrichor.session import build_session
 
 
@@ -16,16 +18,28 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("output_dir", help="folder for tables, model, reports and forecast")
     parser.add_argument("--retrain", action="store_true", help="rebuild all from landed responses")
     parser.add_argument("--predict", action="store_true", help="only forecast; overrides --retrain")
+    parser.add_argument(
+        "--rain-threshold",
+        type=float,
+        default=STANDARD.rain_threshold,
+        help="train for more than this many millimetres a day (default: %(default)s)",
+    )
+    parser.add_argument(
+        "--holdout-start",
+        type=date.fromisoformat,
+        default=STANDARD.holdout_start,
+        help="train before this date and test from it on (default: %(default)s)",
+    )
     options = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("petrichor").setLevel(logging.INFO)
+    spark, folders = build_session(), (options.data_dir, options.output_dir)
     if options.predict:
-        run = runs.predict_only
+        runs.predict_only(spark, *folders)
     else:
         run = runs.retrain_run if options.retrain else runs.full_run
-    spark = build_session()
-    run(spark, options.data_dir, options.output_dir)
+        run(spark, *folders, Recipe(options.holdout_start, options.rain_threshold))
     forecast = published_forecast(spark, options.output_dir).sort("station_id", "prediction_date")
     forecast.select("station_id", *in_words()).show()
 

@@ -1,7 +1,8 @@
 """The three-member voting ensemble, and its stored form: a Parquet table with one row per node."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -9,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from petrichor.columns import BOOSTED_MEMBERS, MEMBERS, MODEL_INPUTS, NODE_SCHEMA
+from petrichor.defaults import HOLDOUT_START, RAIN_THRESHOLD_MM
 from petrichor.models.trees import Trees, sigmoid
 from petrichor.sources.tables import read_table
-from petrichor.sources.workspace import exists, is_finished
+from petrichor.sources.workspace import exists, generations, is_finished
 
 DEFAULT_NAME = "soft vote of weighted, histogram and forest"
 
@@ -22,11 +24,19 @@ MAX_NODES = 4_000_000
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Fitted members by name, and the inputs to which their split positions refer."""
+    """Fitted members by name, and the inputs to which their split positions refer.
+
+    A model also knows what it was trained to call rain, and from which date on it saw no row.
+    """
 
     members: Mapping[str, Trees]
     inputs: tuple[str, ...] = MODEL_INPUTS
     name: str = DEFAULT_NAME
+    rain_threshold: float = RAIN_THRESHOLD_MM
+    holdout_start: date = HOLDOUT_START
+
+    def __post_init__(self) -> None:
+        check_size(self.members.values())
 
     def probability(self, member: str, matrix: np.ndarray) -> np.ndarray:
         """A member's rain probability: boosters add up log-odds, the forest averages shares."""
@@ -35,13 +45,17 @@ class Ensemble:
         return sigmoid(total) if member in BOOSTED_MEMBERS else total / len(trees.roots)
 
 
+def check_size(members: Iterable[Trees]) -> None:
+    """Refuse trees that are too many to send to every task."""
+    _check_nodes(_size(members))
+
+
 def from_nodes(
     nodes: DataFrame, inputs: tuple[str, ...] = MODEL_INPUTS, name: str = DEFAULT_NAME
 ) -> Ensemble:
     """The ensemble in a node table."""
     table = nodes.limit(MAX_NODES + 1).toArrow().to_pandas()
-    if len(table) > MAX_NODES:
-        raise ValueError(f"The model has more than {MAX_NODES:,} nodes, too many to send to tasks")
+    _check_nodes(len(table))
     by_member = dict(list(table.groupby("member_name")))
     if absent := set(MEMBERS) - set(by_member):
         raise ValueError(f"The model lacks the members {sorted(absent)}")
@@ -64,24 +78,58 @@ def supplied_ensemble(spark: SparkSession, data_dir: str) -> Ensemble:
     return from_nodes(read_table(spark, data_dir, "ensemble_nodes"))
 
 
+def chosen_ensemble(spark: SparkSession, data_dir: str, model_dir: str | None) -> Ensemble:
+    """The model saved in ``model_dir``, or without one the supplied ensemble."""
+    return load_ensemble(spark, model_dir) if model_dir else supplied_ensemble(spark, data_dir)
+
+
 def save_ensemble(spark: SparkSession, ensemble: Ensemble, folder: str) -> None:
-    """Replace the folder with the model. Its name, inputs and size go into the Parquet schema."""
-    described = {"name": ensemble.name, "inputs": list(ensemble.inputs), "nodes": _size(ensemble)}
+    """Make this the folder's model. All that is not a node goes into the Parquet schema.
+
+    It is written as a new generation, so the earlier model stays in service until it is whole.
+    """
+    described = {
+        "name": ensemble.name,
+        "inputs": list(ensemble.inputs),
+        "nodes": _size(ensemble.members.values()),
+        "rain_threshold": ensemble.rain_threshold,
+        "holdout_start": ensemble.holdout_start.isoformat(),
+    }
+    number = max(generations(spark, folder, finished=False), default=0) + 1
     nodes = to_nodes(spark, ensemble).withMetadata("split_feature", described)
-    nodes.write.parquet(folder, mode="overwrite")
+    nodes.write.parquet(f"{folder}/generation={number}")
+
+
+def has_ensemble(spark: SparkSession, folder: str) -> bool:
+    """Whether ``load_ensemble`` would find a model."""
+    return is_finished(spark, _newest_generation(spark, folder))
 
 
 def load_ensemble(spark: SparkSession, folder: str) -> Ensemble:
-    """Load a saved model. A missing or half-written one is an error."""
-    if not is_finished(spark, folder):
+    """Load a folder's newest whole model, or one generation of it. Having none is an error."""
+    if not has_ensemble(spark, folder):
         raise FileNotFoundError(f"{folder} holds no finished model; train one first")
-    nodes = spark.read.parquet(folder)
+    nodes = spark.read.parquet(_newest_generation(spark, folder))
     described = nodes.schema["split_feature"].metadata
     ensemble = from_nodes(nodes, tuple(described["inputs"]), described["name"])
-    if _size(ensemble) != described["nodes"]:
+    if _size(ensemble.members.values()) != described["nodes"]:
         raise ValueError(f"The model in {folder} has lost some of its nodes")
-    return ensemble
+    return replace(
+        ensemble,
+        rain_threshold=described.get("rain_threshold", RAIN_THRESHOLD_MM),
+        holdout_start=date.fromisoformat(described.get("holdout_start", str(HOLDOUT_START))),
+    )
+
+
+def _newest_generation(spark: SparkSession, folder: str) -> str:
+    finished = generations(spark, folder)
+    return f"{folder}/generation={finished[-1]}" if finished else folder
 
 
-def _size(ensemble: Ensemble) -> int:
-    return sum(len(trees.value) for trees in ensemble.members.values())
+def _size(members: Iterable[Trees]) -> int:
+    return sum(len(trees.value) for trees in members)
+
+
+def _check_nodes(n_nodes: int) -> None:
+    if n_nodes > MAX_NODES:
+        raise ValueError(f"The model has more than {MAX_NODES:,} nodes, too many to send to tasks")

@@ -1,59 +1,52 @@
-"""One weighted booster per station, all stations in one job.
+"""One weighted booster per station."""
 
-A station has at most one feature row per date, so its rows always fit into one task.
-"""
+from dataclasses import replace
+from itertools import batched
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from petrichor.columns import DAY_KEY, LABEL, MODEL_INPUTS, NODE_SCHEMA
-from petrichor.models.growing import Learner, assemble, quantile_edges, to_bins
-from petrichor.models.settings import BoostingSettings
+from petrichor.models.boosting import FITS_AT_ONCE, fit_boosters
+from petrichor.models.settings import Fit
 from petrichor.models.trees import Trees, sigmoid
-
-# Stations differ in size, so cores need several tasks each to finish at about the same time.
-_TASKS_PER_CORE = 4
-
-
-def fit_station_boosters(training: DataFrame, settings: BoostingSettings) -> DataFrame:
-    """A node table keyed by ``station_id``, from rows with their station's ``positive_weight``."""
-
-    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("obs_date")
-        matrix, labels = rows[list(MODEL_INPUTS)].to_numpy(float), rows[LABEL].to_numpy() == 1
-        edges = quantile_edges(matrix)
-        learner = Learner(
-            settings,
-            usable_inputs=np.arange(len(MODEL_INPUTS)),
-            bins=to_bins(matrix, edges),
-            labels=labels,
-            weights=np.where(labels, rows["positive_weight"], 1.0),
-            margins=np.zeros(len(rows)),
-        )
-        shapes, sums = [], []
-        for tree_no in range(settings.n_estimators):
-            shapes.append(learner.propose(tree_no))
-            sums.append(learner.step(tree_no, shapes[-1]))
-        trees = assemble(np.array(shapes), np.array(sums), edges, settings, prior=0.0)
-        return trees.to_nodes("weighted", MODEL_INPUTS).assign(station_id=key[0])
-
-    # The work per byte is high, so a fixed partition count keeps Spark from merging small tasks.
-    spark = training.sparkSession
-    n_tasks = max(
-        _TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    return (
-        training.select(*DAY_KEY, *MODEL_INPUTS, LABEL, "positive_weight")
-        .repartition(n_tasks, "station_id")
-        .groupBy("station_id")
-        .applyInPandas(fit, f"station_id bigint, {NODE_SCHEMA}")
-    )
+from petrichor.sources.workspace import small_table, temporary
+
+_MODEL_SCHEMA = f"{NODE_SCHEMA}, station_id bigint"
+_STATIONS_PER_WRITE = 8 * FITS_AT_ONCE
+
+
+def fit_station_boosters(
+    features: DataFrame, stations: DataFrame, fit: Fit, path: str
+) -> DataFrame:
+    """Repeat a fit for each row (station_id, positive_weight); store and return the node table.
+
+    MLlib fits one model at a time, so the time taken grows with the number of stations, whatever
+    the cluster's size. The rows are stored by station first, so that each fit reads only its own.
+    """
+    spark = features.sparkSession
+    small_table(spark, [], _MODEL_SCHEMA).write.parquet(path, mode="overwrite")
+    with temporary(features.orderBy("station_id")) as by_station:
+        for some in batched(stations.toLocalIterator(), _STATIONS_PER_WRITE):
+            fits = [
+                replace(fit, positive_weight=weight, among=f"station_id = {station_id}")
+                for station_id, weight in some
+            ]
+            nodes = pd.concat(
+                trees.to_nodes("weighted", MODEL_INPUTS).assign(station_id=station_id)
+                for (station_id, _), trees in zip(some, fit_boosters(by_station, fits))
+            )
+            table = pa.Table.from_pandas(nodes, preserve_index=False)
+            spark.createDataFrame(table, _MODEL_SCHEMA).write.parquet(path, mode="append")
+    return spark.read.schema(_MODEL_SCHEMA).parquet(path)
 
 
 def score_by_station(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Each labelled row's ``probability`` under its station's booster; other stations drop out."""
+    """Each labelled row's ``probability`` under its station's booster; other stations drop out.
+
+    A station has at most one feature row per date, so its rows always fit into one task.
+    """
 
     def score(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or nodes.empty:

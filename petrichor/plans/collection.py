@@ -1,12 +1,21 @@
 """Collection: from landed responses and caches to the 15-measure raw table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petrichor.columns import DAILY_SCHEMA, HOURLY_SCHEMA, RUN_KEY, STATION_KEY
-from petrichor.defaults import RECENT_DAYS_AFTER, RECENT_DAYS_BEFORE
-from petrichor.operators.dayparts import join_dayparts, reduce_to_dayparts
-from petrichor.sources.files import read_csv, write_csv
+from petrichor.columns import (
+    DAILY_SCHEMA,
+    DAY_KEY,
+    HOURLY_SCHEMA,
+    READING_KEY,
+    RUN_KEY,
+    STATION_KEY,
+)
+from petrichor.defaults import MAX_FILLED_ROWS, RECENT_DAYS_AFTER, RECENT_DAYS_BEFORE
+from petrichor.operators.dayparts import daypart_readings, join_dayparts, reduce_to_dayparts
+from petrichor.operators.versions import latest
 from petrichor.sources.payloads import (
     DAILY,
     ENTRY_VERSION,
@@ -16,8 +25,9 @@ from petrichor.sources.payloads import (
     decode_with_quarantine,
     of_resolution,
 )
+from petrichor.sources.stages import Stages
 from petrichor.sources.tables import current_daily, current_hourly, read_table
-from petrichor.sources.workspace import is_finished, output_folder
+from petrichor.sources.workspace import materialize, output_folder
 
 
 def daypart_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +40,40 @@ def raw_from_caches(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_dayparts(current_daily(spark, data_dir), current_hourly(spark, data_dir))
 
 
+def raw_for_features_since(spark: SparkSession, data_dir: str, start: date) -> DataFrame:
+    """``raw_from_caches`` with only the day-part measures that features from ``start`` on can use.
+
+    Those measures are never lagged, so before ``start`` a station needs them just on the few rows
+    from which a gap could be filled, however long ago these are. Older readings are not scanned.
+    The daily rows all stay, since a wet streak can have any length.
+    """
+    days = read_table(spark, data_dir, "daily_obs").select(*DAY_KEY)
+    is_earlier = F.col("obs_date") < F.lit(start)
+    age = F.dense_rank().over(Window.partitionBy("station_id").orderBy(F.desc("obs_date")))
+    lead_in = materialize(
+        days.where(is_earlier)
+        .distinct()
+        .withColumn("age", age)
+        .where(F.col("age") <= MAX_FILLED_ROWS)
+        .join(days.where(~is_earlier).select("station_id").distinct(), "station_id")
+    )
+    earliest = lead_in.agg(F.min("obs_date")).first()[0] or start
+
+    def taken_since(day: date) -> Column:
+        return F.col("obs_time") >= F.lit(day).cast("timestamp_ntz")
+
+    readings = daypart_readings(read_table(spark, data_dir, "hourly_obs"))
+    earlier = readings.where(taken_since(earliest) & ~taken_since(start))
+    needed = readings.where(taken_since(start)).unionByName(
+        earlier.join(lead_in, list(DAY_KEY), "left_semi")
+    )
+    return join_dayparts(current_daily(spark, data_dir), latest(needed, READING_KEY))
+
+
 def raw_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the raw table from the two caches and overwrite ``raw`` with it."""
-    output_dir = output_folder(spark, output_dir, "raw-table")
-    return write_csv(raw_from_caches(spark, data_dir), f"{output_dir}/raw")
+    stages = Stages(spark, output_folder(spark, output_dir, "raw-table"))
+    return stages.write_table("raw", raw_from_caches(spark, data_dir))
 
 
 def landed_history(
@@ -51,20 +91,23 @@ def collect_history(
     """Turn landed history responses into ``daily_cache``, ``hourly_cache`` and ``raw``.
 
     The cheap daily cache is finished before the hourly one is begun. After a stop, a finished cache
-    is reused unless ``reuse_caches`` is off; the raw table is always rebuilt and returned.
+    is reused; the raw table is always rebuilt and returned. Turning ``reuse_caches`` off first
+    outdates the caches and every other stage in the folder.
     """
     output_dir = output_folder(spark, output_dir, "collect-history")
+    stages = Stages(spark, output_dir)
 
     def cached(kind: Resolution, schema: str) -> DataFrame:
-        path = f"{output_dir}/{kind.name}_cache"
-        if reuse_caches and is_finished(spark, path):
-            return read_csv(spark, path, schema)
-        entries = landed_history(spark, data_dir, output_dir, kind)
-        return write_csv(entries.drop(*ENTRY_VERSION), path)
+        def entries() -> DataFrame:
+            return landed_history(spark, data_dir, output_dir, kind).drop(*ENTRY_VERSION)
+
+        return stages.table(f"{kind.name}_cache", schema, entries)
 
+    if not reuse_caches:
+        stages.start_rebuild()
     daily = cached(DAILY, DAILY_SCHEMA)
     hourly = cached(HOURLY, HOURLY_SCHEMA)
-    return write_csv(join_dayparts(daily, hourly), f"{output_dir}/raw")
+    return stages.write_table("raw", join_dayparts(daily, hourly))
 
 
 def recent_windows(

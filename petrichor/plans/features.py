@@ -1,9 +1,15 @@
-"""The feature job, in training and in prediction mode, and the splits of its table."""
+"""The feature job, in training and in prediction mode, and the splits of its table.
+
+A day is wet above ``threshold`` millimetres, and rows from ``holdout_start`` on are for testing.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrichor.columns import DAY_KEY, LABEL, MODEL_INPUTS
+from petrichor.defaults import HOLDOUT_START, RAIN_THRESHOLD_MM
 from petrichor.operators.features import labelled_features, unlabelled_features
 from petrichor.operators.folds import (
     expanding_folds,
@@ -12,49 +18,87 @@ from petrichor.operators.folds import (
     split_name,
     yearly_folds,
 )
-from petrichor.plans.collection import raw_from_caches, recent_windows
-from petrichor.sources.files import write_csv
+from petrichor.plans.collection import raw_for_features_since, raw_from_caches, recent_windows
 from petrichor.sources.payloads import decode
+from petrichor.sources.stages import Stages
 from petrichor.sources.tables import read_table
 from petrichor.sources.workspace import output_folder
 
 
-def features_from_caches(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_from_caches(
+    spark: SparkSession, data_dir: str, threshold: float = RAIN_THRESHOLD_MM
+) -> DataFrame:
     """The labelled feature rows of the two caches, as a lazy plan that writes nothing."""
-    return labelled_features(raw_from_caches(spark, data_dir))
+    return labelled_features(raw_from_caches(spark, data_dir), threshold=threshold)
+
+
+def holdout_features(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = RAIN_THRESHOLD_MM,
+    holdout_start: date = HOLDOUT_START,
+) -> DataFrame:
+    """The test rows of ``features_from_caches``, without a scan of the earlier hourly history."""
+    raw = raw_for_features_since(spark, data_dir, holdout_start)
+    return labelled_features(raw, threshold=threshold).where(in_holdout(holdout_start))
 
 
 def training_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = RAIN_THRESHOLD_MM,
 ) -> DataFrame:
     """Build the labelled table of 38 model inputs and overwrite ``features`` with it."""
-    output_dir = output_folder(spark, output_dir, "training-features")
-    return write_csv(features_from_caches(spark, data_dir), f"{output_dir}/features")
+    stages = Stages(spark, output_folder(spark, output_dir, "training-features"))
+    rows = features_from_caches(spark, data_dir, threshold)
+    return stages.write_table("features", rows, float(threshold))
 
 
-def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_features(
+    spark: SparkSession, data_dir: str, threshold: float = RAIN_THRESHOLD_MM
+) -> DataFrame:
     """The 38 inputs on the recent window of every forecast run."""
     decoded = decode(read_table(spark, data_dir, "forecast_payloads"))
-    return unlabelled_features(recent_windows(decoded))
+    return unlabelled_features(recent_windows(decoded), threshold=threshold)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = RAIN_THRESHOLD_MM,
+    holdout_start: date = HOLDOUT_START,
+) -> DataFrame:
     """The design matrix: split, the inputs as one array in the model's order, and the label."""
-    return features_from_caches(spark, data_dir).select(
-        *DAY_KEY, split_name().alias("split"), F.array(*MODEL_INPUTS).alias("features"), LABEL
+    split, inputs = split_name(holdout_start), F.array(*MODEL_INPUTS)
+    return features_from_caches(spark, data_dir, threshold).select(
+        *DAY_KEY, split.alias("split"), inputs.alias("features"), LABEL
     )
 
 
-def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_balance(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = RAIN_THRESHOLD_MM,
+    holdout_start: date = HOLDOUT_START,
+) -> DataFrame:
     """Size and rain share of the training and test rows, and the class weights for training."""
-    return split_balance(features_from_caches(spark, data_dir))
+    return split_balance(features_from_caches(spark, data_dir, threshold), holdout_start)
 
 
-def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_folds(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = RAIN_THRESHOLD_MM,
+    holdout_start: date = HOLDOUT_START,
+) -> DataFrame:
     """The yearly folds of the backtest, with their sizes and class weights."""
-    return yearly_folds(features_from_caches(spark, data_dir).where(~in_holdout()))
+    features = features_from_caches(spark, data_dir, threshold)
+    return yearly_folds(features.where(~in_holdout(holdout_start)))
 
 
-def time_series_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_series_cv_folds(
+    spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
     """The date bounds and sizes of the three tuning folds."""
-    return expanding_folds(features_from_caches(spark, data_dir).where(~in_holdout()))
+    return expanding_folds(features_from_caches(spark, data_dir).where(~in_holdout(holdout_start)))

@@ -57,8 +57,29 @@ def test_scores_are_ranked_in_ranges_before_a_version_meets_in_one_task(plan):
     assert "model_version, scorer, range" in keys
 
 
-@pytest.mark.parametrize("job", [evaluation.batch_score, evaluation.tree_attributions])
-def test_the_model_is_applied_once_and_adds_no_shuffle(plan, job):
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (evaluation.batch_score, features.features_from_caches),
+        (evaluation.tree_attributions, features.holdout_features),
+    ],
+)
+def test_the_model_is_applied_once_and_adds_no_shuffle(plan, job, rows):
     text = plan(job)
     assert text.count("ArrowEvalPython") == 1
-    assert len(shuffle_keys(text)) == 4
+    assert shuffle_keys(text) == shuffle_keys(plan(rows))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        evaluation.tree_attributions,
+        evaluation.attribution_summary,
+        evaluation.station_attribution_summary,
+        evaluation.boosting_round_curve,
+    ],
+)
+def test_holdout_reports_push_a_lower_bound_to_every_hourly_scan(plan, job):
+    scans = [line for line in plan(job).splitlines() if "hourly_obs" in line]
+    bounds = [re.search(r"GreaterThanOrEqual\(obs_time,([\d-]+)", scan)[1] for scan in scans]
+    assert "2023-12-01" < min(bounds) < max(bounds) == "2024-01-01"

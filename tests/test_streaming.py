@@ -1,24 +1,25 @@
 """Streams end with the batch result, whatever the order, the repeats and the stops on the way."""
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from petrichor.models.ensemble import supplied_ensemble
+from petrichor.models.settings import BoostingSettings, ForestSettings
 from petrichor.plans import collection_sql, forecast_sql, ingest_sql
+from petrichor.plans.training import Recipe
 from petrichor.sources.tables import stream_table
 from petrichor.streaming import forecasts, monitors, monitors_sql, observations, observations_sql
 from petrichor.streaming.retraining import ReleaseLog, RetrainPolicy, stream_retrain_and_swap
 from tests.builders import (
-    TINY_RECIPE,
     daily_row,
     day,
     ensemble_nodes,
     forecast_run,
+    frame,
     land,
+    reading,
     response,
     sample_table,
     score,
@@ -107,6 +108,36 @@ def test_a_month_whose_scores_are_all_withdrawn_disappears(spark, data_dir, outp
     assert months.collect() == [(1, day(31), 0, 1, 0, 0, 0, 0, True)]
 
 
+def test_a_rescoring_counts_once_after_a_stop_and_a_compaction(spark, output_dir):
+    job = monitors.AccuracyMonitor(spark, output_dir)
+    job.process(frame(spark, "member_scores", [score(0, 0.9, 1)]), 0)
+    rescored = frame(spark, "member_scores", [score(0, 0.1, 1, scored=1)])
+    job.scores.upsert_latest(rescored)
+    for _ in range(2):
+        job.scores.compact()
+        job.counts.compact()
+        job.process(rescored, 1)
+        assert job.result().select("tp", "fn").collect() == [(0, 1)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "feed", "row", "history"),
+    [
+        (observations.Dayparts, "hourly_obs", lambda n: reading(24 * n + 7), "hourly"),
+        (monitors.StationState, "daily_obs", daily_row, "days"),
+        (monitors.AccuracyMonitor, "member_scores", lambda n: score(n, 0.9, 1), "scores"),
+    ],
+)
+def test_a_current_and_a_late_row_reread_only_their_own_months(
+    spark, output_dir, months_read, kind, feed, row, history
+):
+    job = kind(spark, output_dir)
+    job.process(frame(spark, feed, [row(offset) for offset in range(0, 360, 10)]), 0)
+    months_read.clear()
+    job.process(frame(spark, feed, [row(365), row(35)]), 1)
+    assert months_read[history] == {day(31), day(335)}
+
+
 def test_a_failed_newer_run_clears_the_forecast_for_good(spark, data_dir, output_dir):
     land(data_dir, "ensemble_nodes", ensemble_nodes())
     deliveries = [
@@ -123,17 +154,23 @@ def test_models_are_released_as_the_history_grows(spark, small_sample, data_dir,
     for name in ("forecast_payloads", "ensemble_nodes", "hourly_obs"):
         land(data_dir, name, sample_table(small_sample, name))
     daily, early = sample_table(small_sample, "daily_obs"), pc.field("obs_date") < day(-1500)
-    policy = RetrainPolicy(replace(TINY_RECIPE, candidates=TINY_RECIPE.candidates[:1]))
+    blind = BoostingSettings(n_estimators=1, max_depth=0)
+    boosters = {"weighted": blind, "candidates": (blind,), "histogram": blind}
+    recipe = Recipe(**boosters, forest=ForestSettings(n_estimators=1, max_depth=0))
     modelled = ["rain_tomorrow", "rain_probability_pct", "model"]
     expected = run_sql(forecast_sql.RAIN_FORECAST, small_sample).drop_columns(modelled)
 
-    # Too little to train on, enough, much more, and nothing new.
+    # Too little to train on, enough, much more, and nothing new. A model without any split is put
+    # into service only where every loss of accuracy is tolerated.
     deliveries = [daily[:20], daily.filter(early), daily.filter(~early), daily[:20]]
-    for rows, release_no in zip(deliveries, [0, 1, 2, 2]):
+    for rows, tolerated, release_no in zip(deliveries, [1, 0, 1, 1], [0, 0, 2, 2]):
         land(data_dir, "daily_obs", rows)
+        policy = RetrainPolicy(recipe, max_accuracy_loss=tolerated)
         served = stream_retrain_and_swap(spark, data_dir, output_dir, policy).toArrow()
         assert set(served["model"].to_pylist()) == {f"release-{release_no}"}
         assert_same_rows(served.drop_columns(modelled), expected)
 
     _, first, second = sorted(ReleaseLog(spark, f"{output_dir}/releases").lines().collect())
     assert first.n_days < second.n_days and first.holdout_start < second.holdout_start
+    assert first.accuracy < first.accuracy_to_beat and not first.accepted and second.accepted
+    assert second.n_days == run_sql(collection_sql.RAW_TABLE, small_sample).drop_null().num_rows
