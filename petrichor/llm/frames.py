@@ -81,7 +81,9 @@ def labelled_sample(
     known = materialize(labels.where("label IS NOT NULL AND text_bytes > 0").distinct())
     sizes = lookup_table(known.groupBy("label").count())
     rank_in_label = F.pmod("text_hash", F.lit(2**40)) / 2**40 * F.col("count")
-    drawn = known.join(sizes, "label").orderBy(rank_in_label, "text_hash", "label").limit(max_rows)
+    # Without this filter, every task would send in a full sample's worth of rows.
+    in_reach = known.join(sizes, "label").where(rank_in_label < 2 * max_rows + 50)
+    drawn = in_reach.orderBy(rank_in_label, "text_hash", "label").limit(max_rows)
     chosen = []
     for row in drawn.collect():
         if row.text_bytes <= max_bytes:
