@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from petrichor.columns import DAILY_MEASURES, HOURLY_MEASURES, MEMBERS
 from petrichor.models.settings import BoostingSettings, ForestSettings
-from petrichor.plans.training import Recipe
+from petrichor.plans.training import STANDARD, Recipe
 from petrichor.sources.tables import SCHEMAS
 
 # For tests of how the jobs are wired together, to which the quality of the model is irrelevant.
@@ -24,6 +25,21 @@ TINY_RECIPE = Recipe(
 )
 
 
+def _in_longer_steps(settings: BoostingSettings) -> BoostingSettings:
+    return replace(
+        settings, n_estimators=settings.n_estimators // 10, learning_rate=2 * settings.learning_rate
+    )
+
+
+# The standard recipe with a tenth of the trees. It is held to the same marks of quality.
+QUICK_RECIPE = Recipe(
+    weighted=_in_longer_steps(STANDARD.weighted),
+    candidates=tuple(map(_in_longer_steps, STANDARD.candidates)),
+    histogram=_in_longer_steps(STANDARD.histogram),
+    forest=replace(STANDARD.forest, n_estimators=30),
+)
+
+
 def day(offset: int) -> date:
     return date(2024, 1, 1) + timedelta(days=offset)
 

@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from petrichor.plans.features import features_from_caches
+from petrichor.plans.training import STANDARD
 from petrichor.session import build_session
 from petrichor.sources.keyed_table import KeyedTable
 from petrichor.sources.workspace import materialize
+from tests.builders import QUICK_RECIPE
 from tests.support import sample_dir
 
 
@@ -39,6 +41,15 @@ def features(spark, sample):
     return materialize(features_from_caches(spark, sample))
 
 
+@pytest.fixture(
+    scope="session",
+    params=[QUICK_RECIPE, pytest.param(STANDARD, marks=pytest.mark.full_size)],
+    ids=["quick", "standard"],
+)
+def recipe(request):
+    return request.param
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     return str(tmp_path / "data")
