@@ -160,10 +160,10 @@ def test_models_are_released_as_the_history_grows(spark, small_sample, data_dir,
     modelled = ["rain_tomorrow", "rain_probability_pct", "model"]
     expected = run_sql(forecast_sql.RAIN_FORECAST, small_sample).drop_columns(modelled)
 
-    # Too little to train on, enough, much more, and nothing new. A model without any split is put
-    # into service only where every loss of accuracy is tolerated.
+    # Too little to train on, enough, much more, and nothing new. The models have no split, so the
+    # first cannot gain the ten points of accuracy that are asked of it.
     deliveries = [daily[:20], daily.filter(early), daily.filter(~early), daily[:20]]
-    for rows, tolerated, release_no in zip(deliveries, [1, 0, 1, 1], [0, 0, 2, 2]):
+    for rows, tolerated, release_no in zip(deliveries, [1, -0.1, 1, 1], [0, 0, 2, 2]):
         land(data_dir, "daily_obs", rows)
         policy = RetrainPolicy(recipe, max_accuracy_loss=tolerated)
         served = stream_retrain_and_swap(spark, data_dir, output_dir, policy).toArrow()
@@ -172,5 +172,5 @@ def test_models_are_released_as_the_history_grows(spark, small_sample, data_dir,
 
     _, first, second = sorted(ReleaseLog(spark, f"{output_dir}/releases").lines().collect())
     assert first.n_days < second.n_days and first.holdout_start < second.holdout_start
-    assert first.accuracy < first.accuracy_to_beat and not first.accepted and second.accepted
+    assert first.accuracy < first.accuracy_to_beat + 0.1 and not first.accepted and second.accepted
     assert second.n_days == run_sql(collection_sql.RAW_TABLE, small_sample).drop_null().num_rows
