@@ -47,6 +47,8 @@ _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?: ?[0-9]|-[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_UNSPACED_CARD = re.compile(r"(?<![0-9])[0-9]{16,19}(?![0-9])")
+_LEADING_PHONE = re.compile(r"\+(?:[ ().-]*+[0-9]){8,15}(?= )")
 _VALUE = re.compile(r"[A-Za-z0-9]++(?:[._@/+-]{1,2}[A-Za-z0-9]++)*+")
 _ASSIGNMENT = re.compile(r"""(?i)(?:passw(?:or)?d|secret|token|api[_-]?key)["']? ?[=:] ?["']?\Z""")
 _MARK = re.compile(r"[0-9@_]")
@@ -149,7 +151,7 @@ def _identifier_like(text: str) -> Iterator[tuple[int, int]]:
 
 def _mentions_in(text: str) -> list[tuple[str | None, int, int]]:
     """The seeds' spans, and without a kind the identifier-like values that no seed contains."""
-    mentions = list(checked_spans(text))
+    mentions = [*checked_spans(text), *_crowded_numbers(text)]
     covered = bytearray(len(text))
     for _, start, end in mentions:
         covered[start:end] = b"\1" * (end - start)
@@ -160,6 +162,17 @@ def _mentions_in(text: str) -> list[tuple[str | None, int, int]]:
     return mentions
 
 
+def _crowded_numbers(text: str) -> Iterator[tuple[str, int, int]]:
+    """Card and phone numbers that fail their checks only because another number adjoins them."""
+    for run in _CARD.finditer(text):
+        if len(_digits(run[0])) > 19:
+            cards = _UNSPACED_CARD.finditer(text, *run.span())
+            yield from ((DISCOVERED, *card.span()) for card in cards if _passes_luhn(card[0]))
+    for run in _PHONE.finditer(text):
+        if len(_digits(run[0])) > 15 and (phone := _LEADING_PHONE.match(text, *run.span())):
+            yield DISCOVERED, *phone.span()
+
+
 def _mentions(all_texts: pa.Array) -> pa.Array:
     """Each text's mentions, with their contexts."""
     marked = pc.match_substring_regex(all_texts, _MARK.pattern).to_numpy(zero_copy_only=False)
