@@ -120,7 +120,7 @@ def write_packages(
     revisits = _revisits(rows.where(F.length("payload") >= revisit_from_bytes).select("key"))
     records = rows.join(revisits, "key", "left").select(
         F.col("page_id").cast("string"),
-        "url",
+        F.make_valid_utf8("url").alias("url"),
         _record_id("key").alias("record_id"),
         _record_id("original").alias("refers_to"),
         base32_sha1(F.col("payload")).alias("digest"),
