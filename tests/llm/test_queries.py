@@ -1,6 +1,7 @@
 """The corpus jobs and the pipeline on the sample tables, on odd ones and on empty ones."""
 
 import hashlib
+import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -107,7 +108,10 @@ def test_personal_data_lists_the_checked_spans_first(beside_input):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
-        assert row.spans.startswith(listed) and (row.spans == listed or "token" in row.text.lower())
+        assert row.spans.startswith(listed)
+        for start, end in re.findall(r":(\d+):(\d+)", row.spans.removeprefix(listed)):
+            before, value = row.text[: int(start)], row.text[int(start) : int(end)]
+            assert before.lower().endswith('token = "') or brute_force.checked_spans(value)
 
 
 def test_key_phrases_are_counted_where_they_stand(beside_input):
