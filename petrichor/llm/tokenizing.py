@@ -1,15 +1,15 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
+import codecs
 import json
-import os
+import re
 import string
-import struct
-from collections.abc import Iterator
+from array import array
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,11 +17,18 @@ from tokenizers import Tokenizer
 from petrichor.llm.ragged import as_lists, as_structs, bounds_of, owners_of, ranges
 from petrichor.llm.texts import number_distinct, text_function, utf8
 
-_CHUNK_BYTES = 2**22
-_ENCODED_AT_ONCE = 256
-_KNOWN_WORDS = 2**19
+_CHUNK_BYTES = 2**20
+_KNOWN_WORDS = 600_000
 _PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 
+# The byte-level split never cuts such a word, and spells it with one symbol per byte: a visible
+# byte as itself, and the others as the code points from 256 on.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+
 
 def token_pieces(
     documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int
@@ -39,7 +46,7 @@ def token_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _is_plain_byte_level(tokenizer):
-        encode = partial(_encode_by_word, tokenizer, {})
+        encode = partial(_encode_by_word, _WordIds(tokenizer))
     else:
         encode = partial(_encode_texts, tokenizer)
     pieces = text_function(
@@ -60,43 +67,67 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
-    """The ids of each text."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and each text's bounds in them."""
     tokenizer.encode_special_tokens = True
-    for some in batched(texts, _ENCODED_AT_ONCE):
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            ids = encoding.ids
-            yield struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _end_to_end(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return np.frombuffer(b"".join(encoded), "<u4"), bounds_of(sizes // 4)
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+    return _end_to_end([array("I", encoding.ids).tobytes() for encoding in encodings])
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and each text's bounds in them."""
-    return _end_to_end(list(_encode(tokenizer, texts.to_pylist())))
+class _WordIds:
+    """The words that a task has met, so that the model is asked once about each.
 
+    The word at place ``i`` has the ids ``ids[bounds[i]:bounds[i + 1]]``.
+    """
 
-def _encode_by_word(
-    tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """The same for a plain byte-level tokenizer, which a task asks only once about each word."""
+    def __init__(self, tokenizer: Tokenizer):
+        self.model, self.pre_tokenizer = tokenizer.model, tokenizer.pre_tokenizer
+        self._forget()
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """The place of each of some distinct words, after the new ones are added."""
+        if len(self.words) > _KNOWN_WORDS:
+            self._forget()
+        asked_as = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places, asked = np.full(len(words), -1), np.flatnonzero(asked_as >= 0)
+        places[asked_as[asked]] = asked
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        ids, bounds = _end_to_end(list(map(self._encode, new.to_numpy(zero_copy_only=False))))
+        self.words = pa.concat_arrays([self.words, new])
+        self.bounds = np.append(self.bounds, len(self.ids) + bounds[1:])
+        self.ids = np.append(self.ids, ids)
+        return places
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.ids, self.bounds = _end_to_end([])
+
+    def _encode(self, word: str) -> bytes:
+        if _LATIN_WORD.fullmatch(word):
+            symbols, _ = codecs.charmap_decode(word.encode(), None, _BYTE_SYMBOLS)
+            tokens = self.model.tokenize(symbols)
+        else:
+            parts = self.pre_tokenizer.pre_tokenize_str(word)
+            tokens = [token for part, _ in parts for token in self.model.tokenize(part)]
+        return array("I", [token.id for token in tokens]).tobytes()
+
+
+def _encode_by_word(known: _WordIds, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``_encode_texts``, several times faster, for a plain byte-level tokenizer."""
     data, text_bounds = utf8(texts)
     cuts = _safe_cuts(data, text_bounds)
     numbers, words = number_distinct(data, cuts)
-    words = words.cast(pa.string()).to_numpy(zero_copy_only=False)
-    if len(known) > _KNOWN_WORDS:
-        known.clear()
-    new = [word for word in words if word not in known]
-    known.update(zip(new, _encode(tokenizer, new), strict=True))
-    ids, word_bounds = _end_to_end(list(map(known.get, words)))
-    lengths = np.diff(word_bounds)[numbers]
+    places = known.places(words.cast(pa.string()))
+    starts = known.bounds[places]
+    lengths = (known.bounds[places + 1] - starts)[numbers]
     bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-    return ids[ranges(word_bounds[numbers], lengths)], bounds
+    return known.ids[ranges(starts[numbers], lengths)], bounds
+
+
+def _end_to_end(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    return np.frombuffer(b"".join(encoded), np.uint32).astype("<u4"), bounds_of(sizes // 4)
 
 
 def _safe_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
