@@ -1,6 +1,6 @@
 """Find and cut out benchmark passages in training documents.
 
-Each task builds an FM-index over every shard of a few megabytes that it reads, searches the
+Each task builds an FM-index over every megabyte-sized shard that it reads, searches the
 benchmark's windows backwards through it, and locates only those that occur. The corpus is neither
 shuffled nor cut into n-grams. A benchmark too large to send to the tasks is searched in blocks,
 at one pass over the corpus each.
@@ -21,7 +21,7 @@ from petrichor.llm.texts import NON_ALPHANUMERIC, Words, split_words, text_funct
 from petrichor.sources.workspace import materialize
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 2**21
+SHARD_BYTES = 2**20
 BLOCK_BYTES = 2**23
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"

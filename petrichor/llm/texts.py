@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -19,7 +19,8 @@ from petrichor.llm.ragged import bounds_of, owners_of, slices
 WHITE_SPACE = string.whitespace.encode()
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**19
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64
 _LOWER_CASE = bytes(range(256)).lower()
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -32,7 +33,13 @@ def text_function(
 
     The kernel gets whole texts of at most ``chunk_bytes`` together, or one longer text. Null
     arrives as empty, and broken UTF-8 as replacement characters.
+
+    Spark's own batches of 64 MB would be held several times over outside the executors' heaps.
+    Unless the session has a setting of its own, it is therefore told to send smaller ones.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     def per_chunk(*columns: pa.Array) -> pa.Array:
@@ -40,6 +47,7 @@ def text_function(
             kernel(*(column[rows] for column in columns)).cast(result_type)
             for rows in chunks(columns[0], chunk_bytes)
         ]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results) if results else pa.array([], result_type)
 
     # Unless marked, the function would be run a second time for any filter on its result.
