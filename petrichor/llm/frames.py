@@ -37,17 +37,21 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     A larger one is shuffled. Being a plain scan, it then lets adaptive execution split the hot
     keys of the other side, which Spark cannot do in a join that directly follows an aggregate.
     """
-    stored = materialize(rows)
+    return broadcast_if_small(materialize(rows))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its rows, and its bytes as JSON, keep the bounds."""
     if stored.count() > MAX_BROADCAST_ROWS:
         return stored
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
-def bounded_groups(rows: DataFrame, key: str, weight: Column, limit: int) -> DataFrame:
+def bounded_groups(rows: DataFrame, keys: list[str], weight: Column, limit: int) -> DataFrame:
     """Add ``part``, which salts each key's distinct rows into groups that weigh about ``limit``."""
-    parts = rows.groupBy(key).agg(F.ceil(F.sum(weight) / limit).alias("parts"))
-    salted = rows.join(lookup_table(parts.where("parts > 1")), key, "left")
+    parts = rows.groupBy(keys).agg(F.ceil(F.sum(weight) / limit).alias("parts"))
+    salted = rows.join(lookup_table(parts.where("parts > 1")), keys, "left")
     part = F.pmod(F.xxhash64(*rows.columns), F.coalesce("parts", F.lit(1)))
     return salted.select(*rows.columns, part.alias("part"))
 

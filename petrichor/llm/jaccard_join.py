@@ -2,9 +2,11 @@
 
 1. Documents with equal sets count as one set. A set that provably has too many shingles of its
    own is put aside, which spares most of a corpus the later shuffles.
-2. The other sets are ordered rarest shingle first. Highly similar ones gather in families, and
-   families are salted into blocks of bounded size.
-3. Index lists of the sets' prefixes yield pairs of blocks, skipping entries by size and position.
+2. The other sets are ordered rarest shingle first, and highly similar ones gather in families.
+   In a large family, the sets close to its most typical one form a core. Their links with each
+   other follow from that one's answers, so they are never compared.
+3. Families and cores are salted into blocks of bounded size. Index lists of the sets' prefixes
+   yield pairs of blocks, skipping entries by size and position.
 4. In a pair of blocks, one set's overlaps are computed and the others' derived from them.
 
 Only link counts and a spanning forest leave step 4, never the pairs. Families and salts shape the
@@ -36,6 +38,8 @@ BLOCK_SETS = 128
 BLOCK_SHINGLES = 2**17
 SEGMENT_ENTRIES = 2048
 
+_ANCHORS = 8
+_NO_CORE = -1
 _SKETCH = "size bigint, fingerprint binary, witnesses array<bigint>"
 
 
@@ -50,7 +54,7 @@ def link_documents(
     ``component_id`` is the least non-null doc_id that links reach, and ``n_links`` counts the
     other rows directly linked, copies included.
     """
-    linked = _linked_rows(documents, shingle_words, threshold)
+    linked = _linked_rows(documents, shingle_words, threshold, count_links=True)
     return linked.select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),
@@ -63,8 +67,8 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Keep one row of each component of ``link_documents``: that with the least doc_id."""
-    linked = _linked_rows(documents, shingle_words, threshold).where("n_links > 0")
-    counted = linked.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
+    linked = _linked_rows(documents, shingle_words, threshold, count_links=False)
+    counted = linked.where("n_links > 0").groupBy("key", F.expr("key = keeper AS stays")).count()
     surplus = lookup_table(counted.where("NOT stays OR count > 1"))
     rows = documents.select(whole_row(), row_key())
     kept, repeated = rows.join(surplus, "key", "left_anti"), surplus.where("stays")
@@ -73,8 +77,13 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _linked_rows(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Per row: its key, its set's size, the key of its component's first row, and its links."""
+def _linked_rows(
+    documents: DataFrame, shingle_words: int, threshold: float, count_links: bool
+) -> DataFrame:
+    """Per row: its key, its set's size, the key of its component's first row, and ``n_links``.
+
+    Without ``count_links`` the last only tells whether there are any, which allows wider cores.
+    """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -92,8 +101,10 @@ def _linked_rows(documents: DataFrame, shingle_words: int, threshold: float) ->
         )
     )
     linkable = _linkable_sets(sets, rows, ratio)
-    blocks = _family_blocks(_ordered_sets(documents, linkable, shingle_words, ratio))
-    links = _links(blocks, _candidate_pairs(blocks, ratio), ratio)
+    ordered = _ordered_sets(documents, linkable, shingle_words, ratio)
+    cores = _cores(ordered, ratio, count_links)
+    blocks = _blocks(ordered, cores)
+    links = _links(blocks, _candidate_pairs(blocks, ratio), ratio).union(cores)
     return rows.join(_groups(sets, links), "fingerprint", "left").select(
         "key",
         "size",
@@ -158,10 +169,11 @@ def _linkable_sets(sets: DataFrame, rows: DataFrame, threshold: Fraction) -> Dat
 def _ordered_sets(
     documents: DataFrame, linkable: DataFrame, shingle_words: int, threshold: Fraction
 ) -> DataFrame:
-    """(set_id, size, copies, family, shared); the last are the shingles that other sets hold too.
+    """(set_id, size, copies, anchors, typicality, shared): the shingles that others hold too.
 
-    They are ordered by the number of holders. A set's middle shingle has about as many holders as
-    the set has near copies, so most of those agree on the least shingle of like frequency.
+    Those are ordered by their number of holders. The middle one has about as many as the set has
+    near copies, so shingles of like frequency are typical of its family. The least of them are its
+    anchors, and the first anchor names the family.
     """
     shingles = text_function(
         lambda texts: pa.array(_shingle_sets(shingle_words, texts)), "array<bigint>"
@@ -179,43 +191,88 @@ def _ordered_sets(
     )
     middle = F.expr("shared[size(shared) DIV 2].count")
     typical = F.filter("shared", lambda held: held["count"].between(middle / 2, middle * 2))
-    family = F.xxhash64(F.array_min(typical["shingle"]), F.floor(F.log2("size")))
-    shared = F.col("shared.shingle").alias("shared")
-    return materialize(ordered.select("set_id", "size", "copies", family.alias("family"), shared))
+    return materialize(
+        ordered.withColumn("typical", typical["shingle"]).select(
+            "set_id",
+            "size",
+            "copies",
+            F.slice(F.sort_array("typical"), 1, _ANCHORS).alias("anchors"),
+            (2 * F.size("typical") - F.col("size")).alias("typicality"),
+            F.col("shared.shingle").alias("shared"),
+        )
+    )
 
 
-def _family_blocks(ordered: DataFrame) -> DataFrame:
-    """(block, members): the sets of one family, or a bounded part of them."""
-    weight = F.greatest(F.size("shared"), F.lit(BLOCK_SHINGLES // BLOCK_SETS))
+def _cores(ordered: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
+    """(set_id, root, n_links) of the sets close to the pivot of a large family.
+
+    Two sets overlap in at least their overlaps with the pivot less its size. For counting, a core
+    is the sets that this bound proves to be all linked; otherwise it is all that link to the pivot.
+    """
+    p, q = threshold.as_integer_ratio()
+    members = ordered.withColumn("family", F.col("anchors")[0])
+    most_typical = F.max_by("set_id", "typicality").alias("set_id")
+    families = members.groupBy("family").agg(most_typical, F.count("*").alias("n_sets"))
+    large = lookup_table(families.where(F.col("n_sets") > BLOCK_SETS).drop("family"))
+    # A pivot also serves the families of its other anchors: the near copies that lost the first.
+    pivots = lookup_table(
+        ordered.join(large, "set_id")
+        .withColumn("family", F.explode("anchors"))
+        .groupBy("family")
+        .agg(F.max_by(F.struct("set_id", "size", "shared"), "n_sets").alias("pivot"))
+    )
+    common, size = F.size(F.array_intersect("shared", "pivot.shared")).cast("long"), F.col("size")
+    if count_links:
+        is_close = (p + q) * (2 * common - F.size("pivot.shared")) >= 2 * p * size
+    else:
+        is_pivot = F.col("set_id") == F.col("pivot.set_id")
+        is_close = is_pivot | ((p + q) * common >= p * (size + F.col("pivot.size")))
+    close = members.join(pivots, "family").where(is_close)
+    close = materialize(close.select("set_id", "copies", F.col("pivot.set_id").alias("pivot")))
+    totals = close.groupBy("pivot").agg(F.min("set_id").alias("root"), F.sum("copies").alias("n"))
+    counted = close.join(lookup_table(totals), "pivot")
+    return counted.selectExpr("set_id", "root", "n - copies AS n_links")
+
+
+def _blocks(ordered: DataFrame, cores: DataFrame) -> DataFrame:
+    """(core, members, block): a bounded part of a core, or of a family's other sets."""
+    roots = lookup_table(cores.select("set_id", F.col("root").alias("core")))
+    family = F.xxhash64(F.col("anchors")[0], F.floor(F.log2("size")))
+    member = F.struct("set_id", "size", "copies", "shared").alias("member")
+    members = ordered.join(roots, "set_id", "left").select(
+        F.coalesce("core", family).alias("kin"), "core", member
+    )
+    weight = F.greatest(F.size("member.shared"), F.lit(BLOCK_SHINGLES // BLOCK_SETS))
     return materialize(
-        bounded_groups(ordered, "family", weight, BLOCK_SHINGLES)
-        .groupBy(F.xxhash64("family", "part").alias("block"))
-        .agg(F.collect_list(F.struct("set_id", "size", "copies", "shared")).alias("members"))
+        bounded_groups(members.fillna({"core": _NO_CORE}), ["kin"], weight, BLOCK_SHINGLES)
+        .groupBy("kin", "core", "part")
+        .agg(F.collect_list("member").alias("members"))
+        .select("core", "members", F.array_min("members.set_id").alias("block"))
     )
 
 
 def _candidate_pairs(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (left, right) of different blocks that the prefix index cannot rule out.
+    """The pairs (left, right) of blocks, not of one core, that the prefix index cannot rule out.
 
     A block has one entry per shingle, with the size and position most open to a link.
     """
     prefix = F.slice("shared", F.lit(1), F.size("shared") - _least_overlap("size", threshold) + 1)
     entries = materialize(
-        blocks.select("block", F.inline("members"))
-        .select("block", "size", F.size("shared").alias("n_shared"), F.posexplode(prefix))
-        .groupBy(F.col("col").alias("shingle"), "block")
+        blocks.select("block", "core", F.inline("members"))
+        .select("block", "core", "size", F.size("shared").alias("n_shared"), F.posexplode(prefix))
+        .groupBy(F.col("col").alias("shingle"), "core", "block")
         .agg(F.min("size").alias("size"), F.expr("bigint(max(n_shared - pos))").alias("rest"))
     )
     entry = F.struct("size", (F.col("size") - F.col("rest")).alias("position"), "rest", "block")
     segments = materialize(
-        bounded_groups(entries, "shingle", F.lit(1), SEGMENT_ENTRIES)
-        .groupBy("shingle", "part")
+        bounded_groups(entries, ["shingle", "core"], F.lit(1), SEGMENT_ENTRIES)
+        .groupBy("shingle", F.struct("core", "part").alias("segment"))
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
-    probing = segments.toDF("shingle", "probe_part", "probes")
     return (
-        probing.join(segments, "shingle")
-        .where("probe_part <= part")
+        segments.toDF("shingle", "probing", "probes")
+        .join(segments, "shingle")
+        .where(f"probing <= segment AND (probing.core < segment.core OR segment.core = {_NO_CORE})")
         .select("probes", "entries")
         .hint("rebalance")
         .mapInArrow(partial(probe_lists, threshold), "left bigint, right bigint")
@@ -225,10 +282,11 @@ def _candidate_pairs(blocks: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _links(blocks: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """(set_id, root, n_links): a spanning forest of the links, and each set's share of them."""
-    within = blocks.where(F.size("members") > 1).select("members", F.lit(None))
+    within = blocks.where(f"core = {_NO_CORE} AND size(members) > 1").select("members", F.lit(None))
+    members = blocks.select("block", "members")
     between = (
-        pairs.join(blocks.toDF("left", "left_members"), "left")
-        .join(blocks.toDF("right", "right_members"), "right")
+        pairs.join(members.toDF("left", "left_members"), "left")
+        .join(members.toDF("right", "right_members"), "right")
         .select("left_members", "right_members")
     )
     return materialize(

@@ -15,7 +15,7 @@ from petrichor.llm.jaccard_join import drop_near_duplicates, link_documents
 from petrichor.llm.set_skipping import Block, overlaps, probe_lists
 from petrichor.sources.workspace import small_table
 from tests.llm import brute_force
-from tests.llm.builders import DOCUMENTS, edited, prose
+from tests.llm.builders import DOCUMENTS, documents, edited, prose
 
 SETS = st.lists(st.sets(st.integers(-9, 9), min_size=1), min_size=1, max_size=5)
 ENTRIES = st.lists(st.tuples(st.integers(1, 14), st.integers(1, 16)), min_size=1, max_size=8)
@@ -91,6 +91,32 @@ def test_components_and_links_equal_brute_force(spark, monkeypatch, width, thres
     )
 
 
+@pytest.mark.parametrize(("n_edits", "count_links"), [(1, True), (3, False)])
+def test_the_core_of_a_large_family_is_never_compared(spark, monkeypatch, n_edits, count_links):
+    def noting_pairs(blocks, pairs, threshold):
+        compared.append(pairs.count())
+        return links(blocks, pairs, threshold)
+
+    compared, links = [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", noting_pairs)
+    base = prose(0, 160)
+    family = documents(spark, [base, *(edited(base, n, n_edits, [str(n)]) for n in range(2000))])
+    if count_links:
+        found = link_documents(family).select("component_id", "n_links").distinct()
+        assert found.collect() == [(0, 2000)]
+    else:
+        assert drop_near_duplicates(family).collect() == [(0, base)]
+    assert compared == [0]
+
+
+def test_dropping_keeps_the_least_id_of_each_true_component(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
+    rows = list(enumerate(text for _, text in corpus()))
+    kept = drop_near_duplicates(small_table(spark, rows, DOCUMENTS))
+    expected = {least for _, _, least, _ in brute_force.similarity(rows, 5, "0.8")}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(0, 200), prose(1)
     kept = [(1, text), (5, other), (6, ""), (7, ""), (8, None), (None, prose(2))]

@@ -58,7 +58,7 @@ def test_only_a_table_that_measures_small_is_broadcast(spark, monkeypatch, capsy
 
 def test_a_hot_key_is_salted_and_the_others_stay_whole(spark):
     rows = spark.range(3000).withColumn("key", F.expr("if(id < 1000, 0, id DIV 50)"))
-    salted = frames.bounded_groups(rows, "key", F.lit(1), 100)
+    salted = frames.bounded_groups(rows, ["key"], F.lit(1), 100)
     groups = salted.groupBy("key", "part").count().collect()
     assert sum(group["count"] for group in groups) == 3000
     assert max(group["count"] for group in groups) < 150 and len(groups) == 10 + 40
