@@ -7,11 +7,12 @@ A host with few labels is thus judged by its relatives, and one with many by its
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petrichor.llm.frames import lookup_table, whole_row
+from petrichor.llm.frames import broadcast_if_small, lookup_table, whole_row
 from petrichor.sources.workspace import materialize, small_table
 
 # Common public suffixes of two labels. Any other host's suffix is its last label.
@@ -42,11 +43,11 @@ def path_of(url: Column) -> Column:
 def fit_reputation(
     outcomes: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] = COMPOUND_SUFFIXES
 ) -> DataFrame:
-    """From labelled pages (url, bad), one row per node: level, name, n, n_bad, bad_share, bound.
+    """From labelled pages (url, bad), per node: level, name, unseen, n, n_bad, bad_share, bound.
 
     ``bad_share`` is the posterior mean, and the true share exceeds ``bound`` with the given
-    confidence. A row of a level without counts stands for an unseen member: it has ``unseen`` set
-    and bears its parent's name. Pages without a label or a host are ignored; repeated ones count.
+    confidence. An ``unseen`` row bears a parent's name, and stands for its members without labels.
+    Pages without a label or a host are ignored; repeated ones count.
     """
     spark = outcomes.sparkSession
     labelled = outcomes.where("bad IS NOT NULL").select(_site(host_of(F.col("url"))), "bad")
@@ -60,7 +61,7 @@ def fit_reputation(
         "name string, n bigint, n_bad bigint, prior double, strength double",
     )
     nodes = _labelled_level(parents, LEVELS[0], unseen=False)
-    for parent_level, level in zip(LEVELS, LEVELS[1:], strict=False):
+    for parent_level, level in pairwise(LEVELS):
         members = counts.groupBy(F.col(parent_level).alias("parent"), F.col(level).alias("name"))
         above = lookup_table(parents.select(F.col("name").alias("parent"), whole_row()))
         # A member's own pages are left out of its prior, or they would count twice.
@@ -102,33 +103,24 @@ def judge_urls(
     hosts = located.select(F.col("host").alias("written"), _site(F.col("host"))).distinct()
     lineage = hosts.select("written", *_lineage(F.col("host"), suffixes))
     # The host's own row is best; failing that, the row for unseen members of its nearest relative.
-    choices = [("host", "host", False)]
-    choices += [(LEVELS[above + 1], LEVELS[above], True) for above in (2, 1, 0)]
-    wanted = [
-        F.struct(
-            F.lit(rank).alias("rank"),
-            F.lit(level).alias("level"),
-            F.col(name).alias("name"),
-            F.lit(unseen).alias("unseen"),
-        )
-        for rank, (level, name, unseen) in enumerate(choices)
-    ]
-    standing = lookup_table(
-        lineage.select("written", F.inline(F.array(*wanted)))
-        .join(reputation, ["level", "name", "unseen"])
-        .groupBy(F.col("written").alias("host"))
-        .agg(*(F.min_by(name, "rank").alias(name) for name in ("bad_share", "bound")))
-    )
+    choices = {"host": "NOT unseen AND level = 'host'"} | {
+        parent: f"unseen AND level = '{level}'" for level, parent in pairwise(reversed(LEVELS))
+    }
+    for relative, condition in choices.items():
+        known = reputation.where(condition).select("name", F.struct("bad_share", "bound"))
+        known = broadcast_if_small(known.toDF(relative, f"by_{relative}"))
+        lineage = lineage.join(known, relative, "left")
+    best = F.coalesce(*(f"by_{relative}" for relative in choices)).alias("standing")
+    standing = lookup_table(lineage.select(F.col("written").alias("host"), best))
     ruling = _ruling(rules or {})
-    by_reputation = F.when(F.col("bound") > max_bad_share, "block").otherwise("allow")
+    by_reputation = F.when(F.col("standing.bound") > max_bad_share, "block").otherwise("allow")
     return located.join(standing, "host", "left").select(
         "page_id",
         "host",
         "path",
         ruling["rule"].alias("rule"),
         F.coalesce(ruling["verdict"], by_reputation).alias("verdict"),
-        "bad_share",
-        "bound",
+        "standing.*",
     )
 
 
@@ -163,20 +155,20 @@ def _site(host: Column) -> Column:
 
 
 def _lineage(host: Column, suffixes: Sequence[str]) -> list[Column]:
-    """A host's node on each level. An IP address is a domain of its own under the suffix 'ip'."""
+    """A host's node on each level. IP addresses get a suffix and domains that no name can have."""
     n_labels = F.lit(1)
     for size in sorted({suffix.count(".") + 1 for suffix in suffixes}):
         is_listed = F.substring_index(host, ".", -size).isin(*suffixes)
         n_labels = F.when(is_listed, size).otherwise(n_labels)
-    is_address = host.rlike(r"^(\[.*\]|[0-9.]+)$")
+    is_address, address = host.rlike(r"^(\[.*\]|[0-9.]+)$"), F.concat(F.lit("ip/"), host)
 
     def last_labels(count: Column) -> Column:
         return F.call_function("substring_index", host, F.lit("."), -count)
 
     return [
         F.lit("").alias("web"),
-        F.when(is_address, "ip").otherwise(last_labels(n_labels)).alias("suffix"),
-        F.when(is_address, host).otherwise(last_labels(n_labels + 1)).alias("domain"),
+        F.when(is_address, "ip/").otherwise(last_labels(n_labels)).alias("suffix"),
+        F.when(is_address, address).otherwise(last_labels(n_labels + 1)).alias("domain"),
         host.alias("host"),
     ]
 
