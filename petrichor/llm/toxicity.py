@@ -45,6 +45,8 @@ class Training:
 
     The sample holds whole texts, at most ``max_rows`` and ``max_bytes``, half of them toxic if
     there are that many. Only the ``n_subwords`` n-grams that lean most to toxic texts get a vector.
+    A label is taken to be wrong with probability ``label_noise``, so that the fit does not bend
+    towards the few texts whose label contradicts all the others.
     """
 
     max_rows: int = 8000
@@ -54,6 +56,7 @@ class Training:
     epochs: int = 300
     learning_rate: float = 0.05
     weight_decay: float = 1e-5
+    label_noise: float = 0.05
     seed: int = 42
 
 
@@ -100,21 +103,23 @@ def drop_toxic(
 
 
 def train(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
-    """Minimise the cross-entropy of embeddings and softmax together, by full-batch Adam."""
+    """Fit embeddings and softmax together to the noisy labels' likelihood, by full-batch Adam."""
     subwords, leaning = _telling_subwords(texts, toxic, training.n_subwords)
     text, subword, share = _bags(texts, subwords)
     # Strongly leaning n-grams take larger steps and decay less, as in naive-Bayes-weighted models.
     emphasis = leaning**2
     share *= emphasis[subword]
     targets = np.column_stack([~toxic, toxic])
+    with np.errstate(divide="ignore"):
+        label_evidence = np.log(np.where(targets, 1 - training.label_noise, training.label_noise))
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((len(subwords), training.dimensions))
     output, bias = random.normal(size=(training.dimensions, 2)), np.zeros(2)
     optimisers = [_Adam(values, training.learning_rate) for values in (embeddings, output, bias)]
     for _ in range(training.epochs if targets.any(axis=0).all() else 0):
         # Averaging commutes with the linear layer, so vectors are projected before they are summed.
-        logits = _sparse_product(text, subword, share, embeddings @ output, len(texts))
-        errors = (_softmax(logits + bias) - targets) / max(len(texts), 1)
+        logits = _sparse_product(text, subword, share, embeddings @ output, len(texts)) + bias
+        errors = (_softmax(logits) - _softmax(logits + label_evidence)) / len(texts)
         pull = _sparse_product(subword, text, share, errors, len(subwords))
         gradients = (
             pull @ output.T + training.weight_decay * embeddings,

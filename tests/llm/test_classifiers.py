@@ -1,11 +1,12 @@
 """Toxicity and language models, measured on made-up texts that they never saw."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from petrichor.llm.language import fit_languages, identify_languages
-from petrichor.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from petrichor.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity, train
 from petrichor.sources.workspace import small_table
 from tests.llm.builders import INSULTS, LABELS, SYLLABLES, documents, edited, in_order, prose
 
@@ -45,6 +46,20 @@ def test_the_filter_keeps_clean_rows_as_they_are(spark, toxicity):
     assert in_order(kept) == [(1, prose(0), 9), (2, None, 9)]
 
 
+def test_wrong_labels_do_not_blunt_the_scores(spark):
+    numbers = np.arange(600)
+    toxic, mislabelled = numbers % 4 == 0, numbers % 21 == 0
+    texts = pa.array(edited(prose(n, 100), n, 3 * int(toxic[n]), INSULTS) for n in range(600))
+    clean = [prose(n, 100) for n in range(1000, 1030)]
+    unseen = clean + [edited(text, n, 3, INSULTS) for n, text in enumerate(clean)]
+
+    def mean_error(training):
+        found = scores(spark, train(texts, toxic ^ mislabelled, training), unseen)
+        return np.abs(found - np.repeat([0, 1], len(clean))).mean()
+
+    assert mean_error(Training()) < mean_error(Training(label_noise=0)) / 2
+
+
 def test_one_sided_labels_decide_nothing(spark):
     model = fit_toxicity(documents(spark, ["dimwit"]), small_table(spark, [(0, 1, 1)], LABELS))
     assert list(scores(spark, model, ["dimwit", None])) == [0.5, 0.5]
