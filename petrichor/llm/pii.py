@@ -1,10 +1,10 @@
 """Find personal data and credentials by bootstrapping from the ones that are easy to recognise.
 
-Seeds are checked e-mail addresses, IP addresses, card and phone numbers, plainly assigned secrets,
-and any values that the caller knows. The words next to a seed are patterns. Patterns and
-identifier-like values form a bipartite graph, which Spark scores in rounds: a pattern is as
-confident as the values that fill its slot, and confident patterns vouch for their other values,
-which then support further patterns (Agichtein and Gravano, 2000).
+Seeds are checked e-mail addresses, IP addresses, card and phone numbers, secrets that are plainly
+assigned or have a published form, and any values that the caller knows. The words next to a seed
+are patterns. Patterns and identifier-like values form a bipartite graph, which Spark scores in
+rounds: a pattern is as confident as the values that fill its slot, and confident patterns vouch
+for their other values, which then support further patterns (Agichtein and Gravano, 2000).
 
 Every use of a pattern's words in the corpus counts as a slot, so common phrases never qualify.
 A value counts once per pattern, so copies of a document prove nothing.
@@ -42,15 +42,28 @@ KINDS = (*CHECKED_KINDS, SECRET, DISCOVERED)
 # A pattern is this many words before a value (negative) or after it.
 CONTEXTS = (-3, -2, -1, 2)
 
+# The published forms of credentials that can be told without any context.
+CREDENTIAL_FORMS = {
+    "AWS access key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
+    "GitHub token": r"\b(?:gh[oprsu]|github_pat)_\w{36,}",
+    "Google API key": r"\bAIza[\w-]{35}",
+    "JSON web token": r"\beyJ[\w-]{8,200}\.eyJ[\w-]+\.[\w-]+",
+    "PEM private key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w\s+/=]+-----END [A-Z ]+-----",
+    "Slack token": r"\bxox[abprs]-[\w-]{10,}",
+    "Stripe key": r"\b[rs]k_(?:live|test)_\w{16,}",
+}
+
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?: ?[0-9]|-[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_UNSPACED_CARD = re.compile(r"(?<![0-9])[0-9]{16,19}(?![0-9])")
+# Unspaced, or in fours with the first digit of a card network, which keeps lists of years out.
+_CARD_AHEAD = re.compile(r"(?<![0-9])(?=([0-9]{16,19}|[3-6][0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9]))")
 _LEADING_PHONE = re.compile(r"\+(?:[ ().-]*+[0-9]){8,15}(?= )")
 _VALUE = re.compile(r"[A-Za-z0-9]++(?:[._@/+-]{1,2}[A-Za-z0-9]++)*+")
 _ASSIGNMENT = re.compile(r"""(?i)(?:passw(?:or)?d|secret|token|api[_-]?key)["']? ?[=:] ?["']?\Z""")
+_CREDENTIAL = re.compile("|".join(CREDENTIAL_FORMS.values()), re.ASCII)
 _MARK = re.compile(r"[0-9@_]")
 _VALUE_CHARACTERS = string.ascii_letters + string.digits + "._@/+-"
 _SHORTEST_VALUE = 6
@@ -82,8 +95,8 @@ def find_personal_data(
 ) -> DataFrame:
     """One row per document: doc_id, and spans as (kind, start, end, confidence).
 
-    Offsets count code points, end exclusive. Spans are ordered as ``KINDS``, then by start; those
-    of different kinds may overlap. ``seeds`` may hold further known identifiers, as ``value``.
+    Offsets count code points, end exclusive. Spans are ordered as ``KINDS``, then by start, and
+    may overlap. ``seeds`` may hold further known identifiers, as ``value``.
     """
     spans = _spans_by_document(documents, seeds, settings)
     found = documents.select(row_key()).join(spans, "key", "left")
@@ -118,7 +131,7 @@ def checked_spans(text: str) -> Iterator[tuple[str, int, int]]:
         if all((len(part), part) <= (3, "255") for part in parts):
             yield "ip", *match.span()
     for match in _CARD.finditer(text):
-        if 16 <= len(digits := _digits(match[0])) <= 19 and _passes_luhn(digits):
+        if _is_card(match[0]):
             yield "card", *match.span()
     for match in _PHONE.finditer(text):
         if 8 <= len(_digits(match[0])) <= 15:
@@ -129,6 +142,10 @@ def _digits(text: str) -> str:
     return "".join(filter(str.isdigit, text))
 
 
+def _is_card(text: str) -> bool:
+    return 16 <= len(digits := _digits(text)) <= 19 and _passes_luhn(digits)
+
+
 def _passes_luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
@@ -151,7 +168,8 @@ def _identifier_like(text: str) -> Iterator[tuple[int, int]]:
 
 def _mentions_in(text: str) -> list[tuple[str | None, int, int]]:
     """The seeds' spans, and without a kind the identifier-like values that no seed contains."""
-    mentions = [*checked_spans(text), *_crowded_numbers(text)]
+    credentials = ((SECRET, *match.span()) for match in _CREDENTIAL.finditer(text))
+    mentions = [*checked_spans(text), *_crowded_numbers(text), *credentials]
     covered = bytearray(len(text))
     for _, start, end in mentions:
         covered[start:end] = b"\1" * (end - start)
@@ -165,9 +183,9 @@ def _mentions_in(text: str) -> list[tuple[str | None, int, int]]:
 def _crowded_numbers(text: str) -> Iterator[tuple[str, int, int]]:
     """Card and phone numbers that fail their checks only because another number adjoins them."""
     for run in _CARD.finditer(text):
-        if len(_digits(run[0])) > 19:
-            cards = _UNSPACED_CARD.finditer(text, *run.span())
-            yield from ((DISCOVERED, *card.span()) for card in cards if _passes_luhn(card[0]))
+        if not _is_card(run[0]):
+            cards = _CARD_AHEAD.finditer(text, *run.span())
+            yield from ((DISCOVERED, *card.span(1)) for card in cards if _is_card(card[1]))
     for run in _PHONE.finditer(text):
         if len(_digits(run[0])) > 15 and (phone := _LEADING_PHONE.match(text, *run.span())):
             yield DISCOVERED, *phone.span()
@@ -175,7 +193,8 @@ def _crowded_numbers(text: str) -> Iterator[tuple[str, int, int]]:
 
 def _mentions(all_texts: pa.Array) -> pa.Array:
     """Each text's mentions, with their contexts."""
-    marked = pc.match_substring_regex(all_texts, _MARK.pattern).to_numpy(zero_copy_only=False)
+    any_sign = f"{_MARK.pattern}|{_CREDENTIAL.pattern}"
+    marked = pc.match_substring_regex(all_texts, any_sign).to_numpy(zero_copy_only=False)
     texts = all_texts.filter(marked)
     counts = np.zeros(len(all_texts), np.int64)
     kinds, starts, ends, values = [], [], [], []
