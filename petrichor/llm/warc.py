@@ -1,12 +1,18 @@
-"""Single WARC 1.1 records (ISO 28500) and the CDXJ index lines that point at them."""
+"""WARC 1.1 records (ISO 28500): their form, their bounds in a file, and their CDXJ index lines."""
 
 import gzip
+import io
 import json
 import re
-from typing import NamedTuple
+import zlib
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_MAX_HEAD_BYTES = 2**20
+# So few bytes are inflated at a time that they cannot become more than about 16 MB.
+_STEP_BYTES = 2**14
 _URL_PARTS = re.compile(r"[a-z]+://(?:www\d*\.)?([^/?#:]*)([^/?#]*)/?([^#]*)")
 
 
@@ -30,12 +36,7 @@ def parse_record(data: bytes) -> Record:
     if data.startswith(_GZIP_MAGIC):
         data = gzip.decompress(data)
     head, _, rest = data.partition(_BLANK_LINE)
-    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    version, *lines = unfolded.split("\r\n")
-    parts = (line.partition(":") for line in lines)
-    fields = {name.lower(): value.strip() for name, _, value in parts}
-    if not version.startswith("WARC/") or "content-length" not in fields:
-        raise ValueError("an index line does not point at a WARC record")
+    fields = _parse_head(head)
     length = int(fields["content-length"])
     if len(rest) < length:
         raise ValueError("a WARC record is cut off")
@@ -45,6 +46,15 @@ def parse_record(data: bytes) -> Record:
     return Record(fields, http_head.decode("latin-1"), payload)
 
 
+def record_ranges(warc: BinaryIO) -> Iterator[tuple[int, int]]:
+    """The offset and stored length of each record, found in one pass with bounded memory."""
+    stream, offset = io.BufferedReader(warc, _STEP_BYTES), 0
+    while ahead := stream.peek(1):
+        length = _skip_gzipped(stream) if ahead[0] == _GZIP_MAGIC[0] else _skip_plain(stream)
+        yield offset, length
+        offset += length
+
+
 def format_index_line(url: str, timestamp: str, **details: object) -> bytes:
     """A CDXJ line. Its key has the host reversed, so that sorting brings a site together."""
     key = url.lower()
@@ -59,3 +69,45 @@ def parse_index_line(line: bytes) -> tuple[str, int, int]:
     _key, _timestamp, details = line.split(b" ", 2)
     details = json.loads(details)
     return details["filename"], int(details["offset"]), int(details["length"])
+
+
+def _parse_head(head: bytes) -> dict[str, str]:
+    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
+    version, *lines = unfolded.split("\r\n")
+    parts = (line.partition(":") for line in lines)
+    fields = {name.lower(): value.strip() for name, _, value in parts}
+    if not version.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
+        raise ValueError("no WARC record starts where one should")
+    return fields
+
+
+def _plain_length(start: bytes) -> int:
+    """The length, before any compression, of the record that starts with these bytes."""
+    head = start.partition(_BLANK_LINE)[0]
+    return len(head) + int(_parse_head(head)["content-length"]) + 2 * len(_BLANK_LINE)
+
+
+def _skip_plain(stream: io.BufferedReader) -> int:
+    head = b""
+    while not head.endswith(_BLANK_LINE) and (line := stream.readline(_MAX_HEAD_BYTES - len(head))):
+        head += line
+    length, skipped = _plain_length(head), len(head)
+    while data := stream.read(min(length - skipped, _STEP_BYTES)):
+        skipped += len(data)
+    if skipped < length:
+        raise ValueError("a WARC record is cut off")
+    return length
+
+
+def _skip_gzipped(stream: io.BufferedReader) -> int:
+    inflater, start, n_stored, n_inflated = zlib.decompressobj(16 + zlib.MAX_WBITS), b"", 0, 0
+    while not inflater.eof:
+        if not (ahead := stream.peek(1)):
+            raise ValueError("a WARC record is cut off")
+        data = inflater.decompress(ahead)
+        n_stored += len(stream.read(len(ahead) - len(inflater.unused_data)))
+        n_inflated += len(data)
+        start += data[: _MAX_HEAD_BYTES - len(start)]
+    if n_inflated > _plain_length(start):
+        raise ValueError("a WARC file is gzipped as a whole, not record by record")
+    return n_stored

@@ -2,8 +2,9 @@
 
 A package holds WARC files, stored as they are, and CDXJ indexes of their records. The reader finds
 both through the ZIP directory, turns index lines into byte ranges of the package, and deals the
-ranges over all tasks, so even one huge package is read in parallel. Tasks reach the files through
-``pyarrow.fs``: a shared mount, HDFS, S3, GCS or Azure.
+ranges over all tasks, so even one huge package is read in parallel. A WARC file that no index names
+is streamed once to find its ranges. Tasks reach the files through ``pyarrow.fs``: a shared mount,
+HDFS, S3, GCS or Azure.
 """
 
 import gzip
@@ -29,7 +30,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrichor.llm.frames import lookup_table
-from petrichor.llm.warc import format_index_line, format_record, parse_index_line, parse_record
+from petrichor.llm.warc import (
+    format_index_line,
+    format_record,
+    parse_index_line,
+    parse_record,
+    record_ranges,
+)
 from petrichor.llm.zip_directory import DEFLATED, STORED, Member, read_directory
 from petrichor.sources.workspace import materialize, qualified_uri
 
@@ -38,7 +45,7 @@ PACKAGE_RECORDS = 200_000
 RANGE_BYTES = 2**20
 
 _INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
-_WARC_NAME = re.compile(r"archive/.*\.warc(\.gz)?")
+_WARC_NAME = re.compile(r"(?!__MACOSX/).*\.warc(\.gz)?")
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_LIST_HEAD = b'{"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}\n'
@@ -51,17 +58,17 @@ _RECORDS = (
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """The URI, as ``package``, of every WACZ file in and below a folder. None is opened."""
-    options = {"pathGlobFilter": "*.wacz", "recursiveFileLookup": "true"}
+    """The URI, as ``package``, of every WACZ or ZIP file in and below a folder. None is opened."""
+    options = {"pathGlobFilter": "*.{wacz,zip}", "recursiveFileLookup": "true"}
     files = spark.read.load(folder, "binaryFile", **options)
     return files.select(F.col("_metadata.file_path").alias("package"))
 
 
 def locate_records(packages: DataFrame) -> DataFrame:
-    """(package, offset, length) of every record that the packages' indexes list.
+    """(package, offset, length) of the indexed records, and of all in WARC files without an index.
 
     Null and repeated packages are skipped. A package that is damaged, or whose WARC files are
-    compressed by ZIP or have no index, fails the job by name rather than losing records.
+    compressed as a whole and so have no ranges, fails the job by name rather than losing records.
     """
     n_tasks = packages.sparkSession.sparkContext.defaultParallelism
     named = packages.select("package").dropna().repartition(n_tasks, "package").distinct()
@@ -174,27 +181,37 @@ def _opened(package: str) -> Iterator[pa.NativeFile]:
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for package in chain.from_iterable(batch["package"].to_pylist() for batch in batches):
         with _opened(package) as file:
-            for some in batched(_indexed_ranges(file), 2**14):
+            for some in batched(_package_ranges(file), 2**14):
                 offsets, lengths = zip(*some, strict=True)
                 columns = {"package": [package] * len(some), "offset": offsets, "length": lengths}
                 yield pa.record_batch(columns)
 
 
-def _indexed_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
-    """The offset within the package, and the length, of each indexed record."""
+def _package_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
+    """The offset within the package, and the length, of each record."""
     members = list(read_directory(file))
     indexes = [member for member in members if _INDEX_NAME.fullmatch(member.name)]
-    warcs = {posixpath.basename(m.name): m for m in members if _WARC_NAME.fullmatch(m.name)}
-    if warcs and not indexes:
-        raise ValueError("it has no CDXJ index")
+    warcs = [member for member in members if _WARC_NAME.fullmatch(member.name)]
+    for warc in warcs:
+        if warc.method != STORED:
+            raise ValueError(f"{warc.name} is compressed by ZIP")
+    by_name = {posixpath.basename(warc.name): warc for warc in warcs}
+    if indexes and len(by_name) < len(warcs):
+        raise ValueError("its indexes cannot tell WARC files of the same name apart")
+    indexed = set()
     for line in chain.from_iterable(_lines(file, index) for index in indexes):
         if line.isspace() or line.startswith(b"!"):
             continue
         name, offset, length = parse_index_line(line)
-        warc = warcs.get(posixpath.basename(name))
-        if warc is None or warc.method != STORED or not 0 <= offset <= warc.size - length:
-            raise ValueError(f"{name} is missing, compressed by ZIP, or shorter than indexed")
+        warc = by_name.get(posixpath.basename(name))
+        if warc is None or not 0 <= offset <= warc.size - length:
+            raise ValueError(f"{name} is missing, or shorter than indexed")
+        indexed.add(warc)
         yield warc.data_offset + offset, length
+    for warc in warcs:
+        if warc not in indexed:
+            for offset, length in record_ranges(_stream(file, warc)):
+                yield warc.data_offset + offset, length
 
 
 class _MemberStream(io.RawIOBase):
@@ -227,8 +244,12 @@ class _MemberStream(io.RawIOBase):
         return b""
 
 
+def _stream(file: pa.NativeFile, member: Member) -> io.BufferedReader:
+    return io.BufferedReader(_MemberStream(file, member), RANGE_BYTES)
+
+
 def _lines(file: pa.NativeFile, member: Member) -> Iterable[bytes]:
-    stream = io.BufferedReader(_MemberStream(file, member), RANGE_BYTES)
+    stream = _stream(file, member)
     return gzip.GzipFile(fileobj=stream) if member.name.endswith(".gz") else stream
 
 

@@ -3,15 +3,17 @@ import gzip
 import hashlib
 import io
 import json
+import random
 import shutil
 import zipfile
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from petrichor.llm.warc import format_index_line, format_record, parse_record
+from petrichor.llm.warc import format_index_line, format_record, parse_record, record_ranges
 from petrichor.llm.web_archives import list_packages, locate_records, read_records, write_packages
 from petrichor.llm.zip_directory import read_directory
 from petrichor.sources.workspace import small_table
@@ -74,7 +76,7 @@ def test_packages_of_other_tools_are_read(spark, tmp_path, zip_flavour):
 
 @pytest.mark.parametrize(
     ("flaw", "complaint"),
-    [({"method": zipfile.ZIP_DEFLATED}, "compressed by ZIP"), ({"indexed": False}, "no CDXJ")],
+    [({"method": zipfile.ZIP_DEFLATED}, "compressed by ZIP"), ({"indexed": False}, "no WARC")],
 )
 def test_a_package_that_cannot_be_range_read_fails_by_name(spark, tmp_path, flaw, complaint):
     foreign_package(tmp_path / "flawed.wacz", **flaw)
@@ -82,6 +84,46 @@ def test_a_package_that_cannot_be_range_read_fails_by_name(spark, tmp_path, flaw
         locate_records(list_packages(spark, str(tmp_path))).collect()
 
 
+def test_warc_files_that_no_index_names_are_read_whole(spark, tmp_path, zip_flavour):
+    blocks = [b"", b"WARC/1.1\r\n\r\n", prose(0, 50_000).encode()]
+    gzipped = b"".join(format_record({"WARC-Type": "conversion"}, block) for block in blocks)
+    foreign_package(tmp_path / "partly indexed.wacz")
+    with zipfile.ZipFile(tmp_path / "partly indexed.wacz", "a") as package:
+        package.writestr("archive/c.warc.gz", gzipped)
+    with zipfile.ZipFile(tmp_path / "bare.zip", "w") as package:
+        package.writestr("monday/crawl.warc", gzip.decompress(gzipped))
+        package.writestr("tuesday/crawl.warc", gzip.decompress(gzipped))
+        package.writestr("empty.warc", b"")
+    records = read_records(locate_records(list_packages(spark, str(tmp_path))))
+    found = [record.payload for record in records.select("payload").collect()]
+    assert sorted(found) == sorted([b"one", b"two\r\n\r\n", *blocks * 3])
+
+
+def test_ranges_found_by_streaming_are_those_that_were_written():
+    draw = random.Random(0)
+    records = [format_record({}, draw.randbytes(draw.randrange(2**n))) for n in [*range(18)] * 20]
+    records = [draw.choice([record, gzip.decompress(record)]) for record in records]
+    lengths = list(map(len, records))
+    written = list(zip(accumulate(lengths, initial=0), lengths))
+    assert list(record_ranges(io.BytesIO(b"".join(records)))) == written
+
+
+def test_streaming_refuses_a_file_whose_records_it_would_lose():
+    gzipped = format_record({}, b"0123456789")
+    plain = gzip.decompress(gzipped)
+    # The files are damaged on purpose.
+    complaints = {
+        gzipped[:-1]: "cut off",
+        plain[:-6]: "cut off",
+        plain.replace(b": 10", b": -9"): "no WARC record",
+        gzipped + b"junk": "no WARC record",
+        gzip.compress(plain * 2): "as a whole",
+    }
+    for data, complaint in complaints.items():
+        with pytest.raises(ValueError, match=complaint):
+            list(record_ranges(io.BytesIO(data)))
+
+
 def test_a_cut_off_record_is_an_error():
     with pytest.raises(ValueError, match="cut off"):
         parse_record(gzip.decompress(format_record({}, b"0123456789"))[:-6])
