@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Response bodies reach 700 KB, so the default batch of 4,096 rows could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A small upsert can touch hundreds of folders, which one task would write one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
