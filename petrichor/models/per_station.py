@@ -1,20 +1,16 @@
 """One weighted booster per station."""
 
-from dataclasses import replace
-from itertools import batched
-
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from petrichor.columns import DAY_KEY, LABEL, MODEL_INPUTS, NODE_SCHEMA
-from petrichor.models.boosting import FITS_AT_ONCE, fit_boosters
 from petrichor.models.settings import Fit
+from petrichor.models.station_trees import boosted_nodes
 from petrichor.models.trees import Trees, sigmoid
-from petrichor.sources.workspace import small_table, temporary
+from petrichor.operators.partitioning import task_count
 
 _MODEL_SCHEMA = f"{NODE_SCHEMA}, station_id bigint"
-_STATIONS_PER_WRITE = 8 * FITS_AT_ONCE
 
 
 def fit_station_boosters(
@@ -22,24 +18,30 @@ def fit_station_boosters(
 ) -> DataFrame:
     """Repeat a fit for each row (station_id, positive_weight); store and return the node table.
 
-    MLlib fits one model at a time, so the time taken grows with the number of stations, whatever
-    the cluster's size. The rows are stored by station first, so that each fit reads only its own.
+    A station has at most one feature row per date, so each is fitted within a task and the stations
+    spread over the cluster. MLlib would run a Spark job per station, tree and level.
     """
-    spark = features.sparkSession
-    small_table(spark, [], _MODEL_SCHEMA).write.parquet(path, mode="overwrite")
-    with temporary(features.orderBy("station_id")) as by_station:
-        for some in batched(stations.toLocalIterator(), _STATIONS_PER_WRITE):
-            fits = [
-                replace(fit, positive_weight=weight, among=f"station_id = {station_id}")
-                for station_id, weight in some
-            ]
-            nodes = pd.concat(
-                trees.to_nodes("weighted", MODEL_INPUTS).assign(station_id=station_id)
-                for (station_id, _), trees in zip(some, fit_boosters(by_station, fits))
-            )
-            table = pa.Table.from_pandas(nodes, preserve_index=False)
-            spark.createDataFrame(table, _MODEL_SCHEMA).write.parquet(path, mode="append")
-    return spark.read.schema(_MODEL_SCHEMA).parquet(path)
+    settings, inputs = fit.settings, list(fit.inputs)
+
+    def fit_station(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        station_id, weight = key
+        rows = rows.sort_values("obs_date")
+        nodes = boosted_nodes(rows[inputs], rows[LABEL].to_numpy() == 1, weight, settings)
+        return nodes.assign(member_name="weighted", station_id=station_id)
+
+    rows = features.where(F.col("obs_date") < F.lit(fit.before)).select(*DAY_KEY, *inputs, LABEL)
+    rows = rows.repartition(task_count(rows), "station_id")
+    if settings.max_rows is not None:
+        n_rows = F.count("*").over(Window.partitionBy("station_id"))
+        rows = rows.withColumn("_draw", F.pmod(F.xxhash64(*DAY_KEY), n_rows))
+        rows = rows.where(F.col("_draw") < settings.max_rows)
+    (
+        rows.join(stations, "station_id")
+        .groupBy("station_id", "positive_weight")
+        .applyInPandas(fit_station, _MODEL_SCHEMA)
+        .write.parquet(path, mode="overwrite")
+    )
+    return features.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path)
 
 
 def score_by_station(rows: DataFrame, models: DataFrame) -> DataFrame:
