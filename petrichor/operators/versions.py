@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petrichor.operators.partitioning import task_count
+
 
 def latest(
     rows: DataFrame, keys: Sequence[str], version: Sequence[str] = ("fetched_at",)
@@ -26,6 +28,16 @@ def latest(
     return current.select(*rows.columns)
 
 
+def by_station_month(rows: DataFrame, time: str) -> DataFrame:
+    """Bring each station's month together in a task of bounded size, and add its ``_month``.
+
+    Rows that were fetched together thus travel together, which compresses far better than a shuffle
+    by key.
+    """
+    month = F.trunc(F.to_date(time), "month")
+    return rows.repartition(task_count(rows), "station_id", month).withColumn("_month", month)
+
+
 def merge_versions(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str = "fetched_at"
 ) -> DataFrame:

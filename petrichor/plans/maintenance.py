@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petrichor.columns import DAILY_MEASURES, DAY_KEY, HOURLY_MEASURES, READING_KEY
 from petrichor.functions.weather import nan_to_null
+from petrichor.operators.versions import by_station_month
 from petrichor.session import side_by_side
 from petrichor.sources.tables import SCHEMAS
 from petrichor.sources.workspace import (
@@ -60,8 +61,8 @@ class StoredCache:
         A cache that holds nothing else, and no NaN, is left untouched.
         """
         following, columns = self._generation() + 1, self.rows().columns
-        with temporary(self._versions()) as versions, temporary(self._fates(versions)) as fates:
-            if not fates.where("fate <> 'kept' OR copies > 1 OR had_nan").isEmpty():
+        with temporary(self._fates()) as fates:
+            if not fates.where("fate <> 'kept' OR had_nan").isEmpty():
                 for fate, folder in (("archived", self._archive), ("kept", self._cache)):
                     rows = fates.where(F.col("fate") == fate).select(columns)
                     rows.write.parquet(f"{folder}/generation={following}", mode="overwrite")
@@ -84,32 +85,28 @@ class StoredCache:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _versions(self) -> DataFrame:
-        """Each version once, with its number of copies, which are collapsed before the shuffle."""
-        keys, measures = _LAYOUTS[self.name]
-        values = (F.first(nan_to_null(name)).alias(name) for name in measures)
-        had_nan = F.bool_or(F.isnan(F.greatest(*measures))).alias("had_nan")
-        by_version = self.rows().groupBy(*keys, "fetched_at")
-        return by_version.agg(F.count("*").alias("copies"), had_nan, *values)
-
-    def _fates(self, versions: DataFrame) -> DataFrame:
-        """Add each version's ``fate``. A late copy of one in the archive is 'dropped'."""
-        keys = list(_LAYOUTS[self.name][0])
-        refetched = versions.groupBy(keys).agg(F.max("fetched_at"), F.count("*"))
-        refetched = refetched.toDF(*keys, "newest", "n_versions").where("n_versions > 1")
-        archived = self.archive().select(*keys, "fetched_at", F.lit("dropped").alias("known"))
-        fate = F.when(F.col("fetched_at") < F.col("newest"), F.coalesce("known", F.lit("archived")))
+    def _fates(self) -> DataFrame:
+        """Each row with its ``fate``. A further copy, also of an archived version, is 'dropped'."""
+        (_, time), measures = _LAYOUTS[self.name]
+        cached = self.rows().withColumn("is_cached", F.lit(True))
+        rows = cached.union(self.archive().withColumn("is_cached", F.lit(False)))
+        same_key = Window.partitionBy("station_id", "_month", time)
+        previous = F.lag("fetched_at").over(same_key.orderBy(F.desc("fetched_at"), "is_cached"))
+        fate = F.when(previous.isNull(), "kept").when(previous > F.col("fetched_at"), "archived")
         return (
-            versions.join(materialize(refetched), keys, "left")
-            .join(archived, [*keys, "fetched_at"], "left")
-            .select(*versions.columns, fate.otherwise("kept").alias("fate"))
+            by_station_month(rows, time)
+            .withColumn("fate", fate.otherwise("dropped"))
+            .where("is_cached")
+            .withColumn("had_nan", F.isnan(F.greatest(*measures)))
+            .withColumns({name: nan_to_null(name) for name in measures})
+            .drop("_month", "is_cached")
         )
 
     def _summary(self, fates: DataFrame) -> DataFrame:
         (_, time), measures = _LAYOUTS[self.name]
         month = ["station_id", F.trunc(F.to_date(time), "month").alias("month_start")]
         before = fates.groupBy(month).agg(
-            F.sum("copies").alias("n_before"),
+            F.count("*").alias("n_before"),
             F.count_if(F.col("fate") == "archived").alias("n_archived"),
         )
         read_back = self.rows().groupBy(month)

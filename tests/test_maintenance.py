@@ -1,7 +1,8 @@
 from math import nan
 
 from petrichor.plans.maintenance import StoredCache
-from tests.builders import daily_row, day, frame, land, moment
+from petrichor.sources.workspace import temporary
+from tests.builders import daily_row, day, frame, land, moment, reading
 from tests.support import break_off, file_versions
 
 
@@ -29,3 +30,19 @@ def test_compaction_survives_a_stop_and_archives_each_version_once(spark, data_d
     fetched.write.parquet(cache.location(), mode="append")
     assert cache.compact().first()[3:7] == (4, 2, 1, 1)
     assert versions(cache.archive()) == [(day(0), moment(0), 10), (day(1), moment(0), 10)]
+
+
+def test_compaction_stores_one_intermediate_table_made_in_one_shuffle(
+    spark, data_dir, output_dir, monkeypatch, capsys
+):
+    def explained(rows):
+        rows.explain()
+        return temporary(rows)
+
+    land(data_dir, "hourly_obs", [reading(0), reading(0), reading(0, fetched=1), reading(1)])
+    cache = StoredCache(spark, output_dir, "hourly")
+    cache.begin_with(data_dir)
+    monkeypatch.setattr("petrichor.plans.maintenance.temporary", explained)
+    assert cache.compact().first()[3:7] == (4, 2, 1, 1)
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == plans.count("Exchange") == 1
