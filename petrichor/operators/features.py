@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from petrichor.columns import (
@@ -19,7 +19,7 @@ from petrichor.columns import (
     WIND_TRENDS,
 )
 from petrichor.defaults import RAIN_THRESHOLD_MM
-from petrichor.functions.weather import calendar_position, dew_point, is_wet
+from petrichor.functions.weather import any_null, calendar_position, dew_point, is_wet
 from petrichor.operators.interpolation import fill_gaps
 from petrichor.operators.series import (
     in_date_order,
@@ -167,3 +167,33 @@ def affected_stretches(
     bounds = stretch_bounds(raw, change_spans(changed_days), threshold)
     stretches = raw.join(bounds, "station_id").where(within("needed"))
     return stretches.select(*raw.columns, within("affected").alias("affected"))
+
+
+def near_changes(
+    stretches: DataFrame, changed_days: DataFrame, threshold: float = RAIN_THRESHOLD_MM
+) -> DataFrame:
+    """Cut from ``affected_stretches`` what lies between two changes and beyond the reach of both.
+
+    Each change reaches as many unchanged barriers as ``stretch_bounds`` describes.
+    """
+    is_dry = ~is_wet(F.col("precipitation_sum"), threshold)
+    is_barrier = F.isnull("_changed") & ~any_null(RAW_MEASURES) & is_dry
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    earlier = in_date_order().rowsBetween(*so_far)
+    later = Window.partitionBy(*STATION_KEY).orderBy(F.desc("obs_date")).rowsBetween(*so_far)
+    passed = F.col("_barriers")
+    at_change = F.when(F.col("_changed"), passed)
+
+    def within(ahead: int, behind: int) -> Column:
+        return F.expr(f"(_ahead <= {ahead} OR _behind <= {behind}) IS TRUE")
+
+    changed = changed_days.select(*DAY_KEY, F.lit(True).alias("_changed")).distinct()
+    return (
+        stretches.join(changed, list(DAY_KEY), "left")
+        .withColumn("_barriers", F.count_if(is_barrier).over(earlier))
+        .withColumn("_behind", passed - F.max(at_change).over(earlier))
+        .withColumn("_ahead", F.min(at_change).over(later) - passed)
+        .where(within(WARM_UP_ROWS, WARM_UP_ROWS + 2))
+        .withColumn("affected", F.col("affected") & within(0, WARM_UP_ROWS + 1))
+        .select(*stretches.columns)
+    )

@@ -24,8 +24,10 @@ from petrichor.operators.features import (
     change_spans,
     count_changed_inputs,
     labelled_features,
+    near_changes,
     stretch_bounds,
 )
+from petrichor.operators.partitioning import possibly_matching
 from petrichor.operators.versions import latest, merge_versions
 from petrichor.plans.collection import landed_history, raw_from_caches
 from petrichor.session import side_by_side
@@ -71,7 +73,8 @@ def refresh_features(
             extents.upsert(_as_revision(change_spans(cached), 0).toDF(*extents.columns))
 
     _, days = side_by_side(spark, begin, lambda: _merged_days(spark, data_dir, output_dir))
-    changed = materialize(_changed_days(raw.read(matching=days.select(*DAY_KEY)), days))
+    stored_days = raw.read(matching=days.select(*DAY_KEY), sparse=True)
+    changed = materialize(_changed_days(stored_days, days))
     known_extents = extents.read(matching=changed.select(*STATION_KEY))
     spans = materialize(
         change_spans(changed)
@@ -79,10 +82,11 @@ def refresh_features(
         .withColumn("first_date", F.least("first_date", "first_change"))
         .withColumn("last_date", F.greatest("last_date", "last_change"))
     )
-    stretches = materialize(affected_stretches(_surroundings(raw, changed, spans), changed))
+    stretches = affected_stretches(_surroundings(raw, changed, spans), changed)
+    stretches = materialize(near_changes(stretches, changed))
     affected = stretches.where("affected").select(*DAY_KEY)
     rebuilt = labelled_features(stretches, keep=["affected"]).where("affected")
-    changes = materialize(feature_changes(features.read(matching=affected), rebuilt))
+    changes = materialize(feature_changes(features.read(matching=affected, sparse=True), rebuilt))
     if not changed.isEmpty():
         revision = Counter(spark, f"{output_dir}/_revisions").increment()
         applied = _as_revision(changes.withColumnRenamed("new_label", LABEL), revision)
@@ -150,8 +154,9 @@ def _merged_days(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
 
     def merged(cache: DataFrame, incoming: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         in_range = cache.where(F.col("obs_date").between(F.lit(first_day), F.lit(last_day)))
+        candidates = possibly_matching(in_range, days)
         # Rebalancing frees Spark to split a join partition that holds very many copies of a row.
-        versions = in_range.join(days, list(DAY_KEY), "left_semi").hint("rebalance")
+        versions = candidates.join(days, list(DAY_KEY), "left_semi").hint("rebalance")
         return merge_versions(latest(versions, keys), incoming, keys)
 
     hourly_cache = daypart_readings(read_table(spark, data_dir, "hourly_obs"))
