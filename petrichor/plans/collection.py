@@ -15,6 +15,7 @@ from petrichor.columns import (
 )
 from petrichor.defaults import MAX_FILLED_ROWS, RECENT_DAYS_AFTER, RECENT_DAYS_BEFORE
 from petrichor.operators.dayparts import daypart_readings, join_dayparts, reduce_to_dayparts
+from petrichor.operators.partitioning import task_count
 from petrichor.operators.versions import latest
 from petrichor.sources.payloads import (
     DAILY,
@@ -29,6 +30,9 @@ from petrichor.sources.stages import Stages
 from petrichor.sources.tables import current_daily, current_hourly, read_table
 from petrichor.sources.workspace import materialize, output_folder
 
+# The values that the sorts of the gap fill and the feature windows hold at once for a raw row.
+FEATURE_WINDOW_WIDTH = 200
+
 
 def daypart_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's morning pressure, morning and afternoon humidity, and pressure drop."""
@@ -45,7 +49,8 @@ def raw_for_features_since(spark: SparkSession, data_dir: str, start: date) -> D
 
     Those measures are never lagged, so before ``start`` a station needs them just on the few rows
     from which a gap could be filled, however long ago these are. Older readings are not scanned.
-    The daily rows all stay, since a wet streak can have any length.
+    The daily rows all stay, since a wet streak can have any length. They come partitioned for the
+    feature windows, which widen them far beyond what Spark expects from their size.
     """
     days = read_table(spark, data_dir, "daily_obs").select(*DAY_KEY)
     is_earlier = F.col("obs_date") < F.lit(start)
@@ -67,7 +72,8 @@ def raw_for_features_since(spark: SparkSession, data_dir: str, start: date) -> D
     needed = readings.where(taken_since(start)).unionByName(
         earlier.join(lead_in, list(DAY_KEY), "left_semi")
     )
-    return join_dayparts(current_daily(spark, data_dir), latest(needed, READING_KEY))
+    raw = join_dayparts(current_daily(spark, data_dir), latest(needed, READING_KEY))
+    return raw.repartition(task_count(days, FEATURE_WINDOW_WIDTH), *STATION_KEY)
 
 
 def raw_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
