@@ -1,10 +1,12 @@
 """Steps that hold rows in memory get more tasks, not larger ones, as their input grows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from petrichor.defaults import HOLDOUT_START
 from petrichor.operators.lookahead import with_past_only_inputs
 from petrichor.plans.collection import FEATURE_WINDOW_WIDTH, raw_for_features_since
+from petrichor.streaming import observations
 from tests.builders import daily_row, land_history
 
 VALUES_PER_TASK = "petrichor.operators.partitioning.VALUES_PER_TASK"
@@ -16,7 +18,19 @@ def history(data_dir):
     return data_dir
 
 
+def largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def test_the_windows_of_the_audit_spread_with_the_history(spark, history, monkeypatch):
     monkeypatch.setattr(VALUES_PER_TASK, 200 * FEATURE_WINDOW_WIDTH)
     rows = with_past_only_inputs(raw_for_features_since(spark, history, HOLDOUT_START))
     assert rows.select("station_id").rdd.getNumPartitions() >= 4000 / 200
+
+
+def test_day_parts_are_recomputed_in_tasks_of_bounded_size(spark, history, output_dir, monkeypatch):
+    monkeypatch.setattr(VALUES_PER_TASK, 2000)
+    days = observations.stream_dayparts(spark, history, output_dir)
+    readings = observations.Dayparts(spark, output_dir).readings
+    assert largest_task(days) < 400
+    assert largest_task(readings.read(matching=days.select("station_id", "obs_date"))) < 400
