@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from petrichor.defaults import HOLDOUT_START
 from petrichor.operators.lookahead import with_past_only_inputs
 from petrichor.plans.collection import FEATURE_WINDOW_WIDTH, raw_for_features_since
+from petrichor.sources.keyed_table import KeyedTable
 from petrichor.streaming import observations
 from tests.builders import daily_row, land_history
 
@@ -34,3 +35,16 @@ def test_day_parts_are_recomputed_in_tasks_of_bounded_size(spark, history, outpu
     readings = observations.Dayparts(spark, output_dir).readings
     assert largest_task(days) < 400
     assert largest_task(readings.read(matching=days.select("station_id", "obs_date"))) < 400
+
+
+def test_raw_rows_are_rebuilt_in_tasks_of_bounded_size(spark, history, monkeypatch):
+    upsert, sizes = KeyedTable.upsert, []
+
+    def noting_size(table, rows):
+        sizes.append(largest_task(rows.dropna()))
+        upsert(table, rows)
+
+    monkeypatch.setattr(VALUES_PER_TASK, 2000)
+    monkeypatch.setattr(KeyedTable, "upsert", noting_size)
+    assert observations.stream_raw_table(spark, history).count() == 4000
+    assert max(sizes) < 200
