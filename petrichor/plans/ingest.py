@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from petrichor.columns import DAY_KEY, STATION_KEY
 from petrichor.defaults import HISTORY_END, HISTORY_START
+from petrichor.operators.versions import by_station_month, latest_in_place
 from petrichor.sources.files import write_csv, write_json
 from petrichor.sources.payloads import DAILY, HOURLY, decode, entries, of_resolution, rejected
 from petrichor.sources.station_csv import parse_with_quarantine
-from petrichor.sources.tables import current_daily, current_hourly, read_table
+from petrichor.sources.tables import current_daily, read_table
 from petrichor.sources.workspace import materialize, output_folder
 
 
@@ -67,8 +68,9 @@ def hourly_csv_roundtrip(
 ) -> DataFrame:
     """Export the current hourly readings to ``hourly_cache`` and return them as read back."""
     output_dir = output_folder(spark, output_dir, "hourly-csv")
-    readings = current_hourly(spark, data_dir).drop("fetched_at")
-    return write_csv(readings, f"{output_dir}/hourly_cache")
+    versions = by_station_month(read_table(spark, data_dir, "hourly_obs"), "obs_time")
+    readings = latest_in_place(versions, ("station_id", "_month", "obs_time"))
+    return write_csv(readings.drop("_month", "fetched_at"), f"{output_dir}/hourly_cache")
 
 
 def select_observations(

@@ -1,6 +1,7 @@
 """Folders of headed CSV and JSON Lines files. Values come back exactly as they were written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Spark's default format would cut wall-clock times to milliseconds.
@@ -14,7 +15,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace a folder with the rows as headed CSV, and return the stored table."""
-    rows.write.options(**_FULL_TIME).csv(path, mode="overwrite", header=True)
+    times = {name: _short_time(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    rows.withColumns(times).write.csv(path, mode="overwrite", header=True)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -27,3 +29,9 @@ def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Replace a folder with the rows as JSON Lines with explicit nulls, and return them."""
     rows.write.options(**_FULL_TIME).json(path, mode="overwrite", ignoreNullFields=False)
     return read_json(rows.sparkSession, path, rows.schema)
+
+
+def _short_time(name: str) -> Column:
+    """A wall-clock time in ISO form, with seconds and their fraction only where it has any."""
+    text = F.replace(F.col(name).cast("string"), F.lit(" "), F.lit("T"))
+    return F.regexp_replace(text, ":00$", "")

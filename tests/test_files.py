@@ -76,3 +76,13 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_csv_times_are_no_longer_than_they_need_to_be(spark, data_dir, output_dir):
+    texts = ["2024-03-10T00:00", "2024-03-10T02:00:00.5", "2024-03-10T02:00:10", "2024-03-10T02:30"]
+    times = list(map(datetime.fromisoformat, texts))
+    land(data_dir, "hourly_obs", [reading(0, obs_time=time) for time in times])
+    exported = ingest.hourly_csv_roundtrip(spark, data_dir, output_dir)
+    assert column(exported, "obs_time", "obs_time") == times
+    as_text = spark.read.csv(f"{output_dir}/hourly_cache", header=True)
+    assert column(as_text, "obs_time", "obs_time") == texts
