@@ -46,5 +46,8 @@ def test_raw_rows_are_rebuilt_in_tasks_of_bounded_size(spark, history, monkeypat
 
     monkeypatch.setattr(VALUES_PER_TASK, 2000)
     monkeypatch.setattr(KeyedTable, "upsert", noting_size)
-    assert observations.stream_raw_table(spark, history).count() == 4000
+    # As for tables too large to broadcast.
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert observations.stream_raw_table(large, history).count() == 4000
     assert max(sizes) < 200
