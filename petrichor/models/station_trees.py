@@ -6,13 +6,9 @@ import numpy as np
 import pandas as pd
 
 from petrichor.models.settings import BoostingSettings
+from petrichor.models.splits import MIN_GAIN, best_splits, bin_edges
 from petrichor.models.trees import LEAF, sigmoid
 
-# Gains that differ by less than this share are equal, and the first input wins.
-_TIE = 1e-9
-# A smaller gain per unit of weight is rounding noise.
-_MIN_GAIN = 1e-15
-
 
 def boosted_nodes(
     inputs: pd.DataFrame, rained: np.ndarray, positive_weight: float, settings: BoostingSettings
@@ -23,7 +19,7 @@ def boosted_nodes(
     stops_early = settings.stops_early(n_rows)
     fitted = draws.random(n_rows) >= settings.validation_share * stops_early
     columns = inputs.to_numpy(float).T
-    edges = np.array([_edges(own[fitted], weight[fitted], settings.max_bins) for own in columns])
+    edges = np.array([bin_edges(own[fitted], weight[fitted], settings.max_bins) for own in columns])
     bins = np.column_stack(list(map(np.searchsorted, edges, columns)))
 
     trees, log_odds, best_loss = [], np.zeros(n_rows), math.inf
@@ -50,19 +46,6 @@ def boosted_nodes(
     )
 
 
-def _edges(values: np.ndarray, weight: np.ndarray, n_bins: int) -> np.ndarray:
-    """The upper edges of bins of about equal weight, each midway between two values."""
-    distinct, position = np.unique(values, return_inverse=True)
-    midpoints = np.append((distinct[:-1] + distinct[1:]) / 2, np.inf)
-    chosen = order = np.arange(n_bins)
-    if len(distinct) > n_bins:
-        below = np.bincount(position, weight).cumsum()
-        quantiles = (order + 1) * below[-1] / n_bins
-        nearest = np.searchsorted((below[:-1] + below[1:]) / 2, quantiles, side="right")
-        chosen = np.maximum.accumulate(nearest - order) + order
-    return midpoints.take(chosen, mode="clip")
-
-
 def _grow(
     bins: np.ndarray, terms: np.ndarray, settings: BoostingSettings, draws: np.random.Generator
 ) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -76,9 +59,9 @@ def _grow(
         count, cover, total = (np.bincount(node, term[rows], n_nodes) for term in terms)
         gain, best = np.zeros(n_nodes), np.zeros(n_nodes, int)
         if len(levels) < settings.max_depth:
-            gain, best = _best_splits(sums, settings, draws)
+            gain, best = best_splits(sums, settings, draws)
         feature, last_bin = np.divmod(best, settings.max_bins)
-        splits = gain > _MIN_GAIN * cover
+        splits = gain > MIN_GAIN * cover
         rank, n_splits = splits.cumsum() - 1, splits.sum()
         rows, node = rows[splits[node]], node[splits[node]]
         goes_left = bins[rows, feature[node]] <= last_bin[node]
@@ -114,20 +97,3 @@ def _running_sums(
     cells = (bins + n_bins * np.arange(n_inputs) + (n_bins * n_inputs * node)[:, None]).ravel()
     sums = [np.bincount(cells, term.repeat(n_inputs), math.prod(shape)) for term in terms]
     return np.reshape(sums, (len(terms), *shape)).cumsum(axis=-1)
-
-
-def _best_splits(
-    sums: np.ndarray, settings: BoostingSettings, draws: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's greatest fall in squared error, and its place among inputs x bins."""
-    (n_left, left, left_total), (count, cover, total) = sums, sums[..., -1:]
-    fewest = max(settings.min_leaf_rows, 4 * settings.min_child_weight)
-    allowed = (n_left >= fewest) & (n_left <= count - fewest)
-    if settings.colsample_bytree < 1:
-        turn = draws.random(count.shape).argsort(axis=1)
-        allowed &= turn < math.ceil(settings.colsample_bytree * count.shape[1])
-    excess, spread = left_total - left * (total / np.where(cover > 0, cover, 1)), cover - left
-    gains = np.divide(excess**2 * cover, left * spread, np.zeros(left.shape), where=allowed)
-    gains = gains.reshape(len(gains), -1)
-    gain = gains.max(axis=1)
-    return gain, (gains >= (1 - _TIE) * gain[:, None]).argmax(axis=1)
