@@ -102,3 +102,9 @@ def test_candidates_and_their_folds_share_their_jobs(spark, rows, many_blocks):
     with fewer_jobs_than(spark, 3 * LEVELS):
         ranking = validation.rank_candidates(rows, candidates, 1.37).collect()
     assert len(ranking) == 2 and min(own.mean_f1 for own in ranking) > 0.65
+
+
+def test_groups_of_inputs_are_left_out_in_shared_jobs(spark, rows, many_blocks):
+    with fewer_jobs_than(spark, 3 * LEVELS):
+        groups = validation.ablate_groups(rows, Fit(SETTINGS, HOLDOUT_START), 0).collect()
+    assert {own.left_out for own in groups if own.f1_change < -0.02} == {"calendar", "derived"}
