@@ -108,3 +108,9 @@ def test_groups_of_inputs_are_left_out_in_shared_jobs(spark, rows, many_blocks):
     with fewer_jobs_than(spark, 3 * LEVELS):
         groups = validation.ablate_groups(rows, Fit(SETTINGS, HOLDOUT_START), 0).collect()
     assert {own.left_out for own in groups if own.f1_change < -0.02} == {"calendar", "derived"}
+
+
+def test_the_years_of_a_backtest_share_their_jobs(spark, rows, many_blocks):
+    with fewer_jobs_than(spark, 4 * LEVELS):
+        years = validation.backtest(rows, SETTINGS).collect()
+    assert len(years) == 7 and min(own.accuracy for own in years) > 0.7
