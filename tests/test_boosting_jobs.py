@@ -114,3 +114,9 @@ def test_the_years_of_a_backtest_share_their_jobs(spark, rows, many_blocks):
     with fewer_jobs_than(spark, 4 * LEVELS):
         years = validation.backtest(rows, SETTINGS).collect()
     assert len(years) == 7 and min(own.accuracy for own in years) > 0.7
+
+
+def test_folds_of_stations_share_their_jobs(spark, rows, many_blocks):
+    with fewer_jobs_than(spark, 3 * LEVELS):
+        scored = validation.leave_stations_out(rows, SETTINGS, HOLDOUT_START, 3).toPandas()
+    assert (scored["predicted"] == scored[LABEL]).groupby(scored["fold"]).mean().min() > 0.7
