@@ -15,7 +15,9 @@ from petrichor.models import boosting, mllib, validation
 from petrichor.models.boosting import fit_booster, fit_boosters
 from petrichor.models.settings import BoostingSettings, Fit
 from petrichor.models.trees import Trees
+from petrichor.plans import training
 from petrichor.sources.workspace import RollingCache, exists, materialize
+from tests.builders import TINY_RECIPE
 from tests.test_boosting import same_trees
 
 SETTINGS = BoostingSettings(n_estimators=8, max_depth=3)
@@ -120,3 +122,11 @@ def test_folds_of_stations_share_their_jobs(spark, rows, many_blocks):
     with fewer_jobs_than(spark, 3 * LEVELS):
         scored = validation.leave_stations_out(rows, SETTINGS, HOLDOUT_START, 3).toPandas()
     assert (scored["predicted"] == scored[LABEL]).groupby(scored["fold"]).mean().min() > 0.7
+
+
+def test_training_on_a_small_table_takes_no_job_per_level(spark, rows, output_dir):
+    long = replace(SETTINGS, n_estimators=100)
+    recipe = replace(TINY_RECIPE, weighted=long, candidates=(long,), histogram=long)
+    with fewer_jobs_than(spark, long.n_estimators * long.max_depth):
+        tested = training.train(rows, output_dir, recipe).toPandas()
+    assert (tested["predicted"] == tested[LABEL]).mean() > 0.7
