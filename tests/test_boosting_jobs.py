@@ -130,3 +130,11 @@ def test_training_on_a_small_table_takes_no_job_per_level(spark, rows, output_di
     with fewer_jobs_than(spark, long.n_estimators * long.max_depth):
         tested = training.train(rows, output_dir, recipe).toPandas()
     assert (tested["predicted"] == tested[LABEL]).mean() > 0.7
+
+
+def test_many_blocks_stop_early_at_the_same_tree_as_one(spark, rows, monkeypatch):
+    fit = Fit(replace(training.HISTOGRAM_BOOSTER, learning_rate=0.3), HOLDOUT_START)
+    with fewer_jobs_than(spark, 10):
+        in_one = fit_booster(rows, fit)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 1500)
+    assert 1 < len(in_one.roots) < 30 and same_trees(in_one, fit_booster(rows, fit))
