@@ -151,3 +151,22 @@ def test_a_cached_training_row_takes_under_60_bytes(rows, many_blocks, monkeypat
     monkeypatch.setattr(RollingCache, "keep", noting_size)
     fit_booster(rows, Fit(SETTINGS, date.max, 1.37))
     assert len(sizes) > 1 and max(sizes) < 60 * rows.count()
+
+
+def noting_partitions(monkeypatch, measure):
+    """A list that gains, for every cached state, the sum of a measure of its partitions."""
+    noted, keep = [], RollingCache.keep
+
+    def noting(cache, blocks):
+        keep(cache, blocks)
+        noted.append(cache.rows.glom().map(measure).sum())
+
+    monkeypatch.setattr(RollingCache, "keep", noting)
+    return noted
+
+
+def test_a_fold_of_stations_fills_only_its_share_of_the_partitions(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 1500)
+    met = noting_partitions(monkeypatch, lambda own: len({tuple(b["log_odds"]) for b in own}))
+    validation.leave_stations_out(rows, BoostingSettings(1), HOLDOUT_START, 3)
+    assert 3 <= met[0] < spark.sparkContext.defaultParallelism + 3
