@@ -170,3 +170,16 @@ def test_a_fold_of_stations_fills_only_its_share_of_the_partitions(spark, rows,
     met = noting_partitions(monkeypatch, lambda own: len({tuple(b["log_odds"]) for b in own}))
     validation.leave_stations_out(rows, BoostingSettings(1), HOLDOUT_START, 3)
     assert 3 <= met[0] < spark.sparkContext.defaultParallelism + 3
+
+
+def test_a_fit_removes_the_rows_that_it_saved(spark, rows, many_blocks, monkeypatch):
+    paths, close = [], RollingCache.close
+
+    def noting_paths(cache):
+        paths.extend(cache.rows.map(lambda block: block["rows"]).collect())
+        assert paths and all(exists(spark, path) for path in paths)
+        close(cache)
+
+    monkeypatch.setattr(RollingCache, "close", noting_paths)
+    fit_booster(rows, Fit(BoostingSettings(1), HOLDOUT_START))
+    assert paths and not any(exists(spark, path) for path in paths)
