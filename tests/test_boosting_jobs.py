@@ -165,6 +165,13 @@ def noting_partitions(monkeypatch, measure):
     return noted
 
 
+def test_a_year_of_a_backtest_fills_only_its_share_of_the_partitions(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 1500)
+    met = noting_partitions(monkeypatch, lambda own: len({tuple(b["log_odds"]) for b in own}))
+    n_years = validation.backtest(rows, BoostingSettings(1)).count()
+    assert n_years <= met[0] < spark.sparkContext.defaultParallelism + n_years
+
+
 def test_a_fold_of_stations_fills_only_its_share_of_the_partitions(spark, rows, monkeypatch):
     monkeypatch.setattr(boosting, "BLOCK_ROWS", 1500)
     met = noting_partitions(monkeypatch, lambda own: len({tuple(b["log_odds"]) for b in own}))
