@@ -190,3 +190,14 @@ def test_a_fit_removes_the_rows_that_it_saved(spark, rows, many_blocks, monkeypa
     monkeypatch.setattr(RollingCache, "close", noting_paths)
     fit_booster(rows, Fit(BoostingSettings(1), HOLDOUT_START))
     assert paths and not any(exists(spark, path) for path in paths)
+
+
+def test_boosters_share_saved_rows_in_blocks_of_their_own(rows, many_blocks, monkeypatch):
+    def measure(blocks):
+        n_log_odds = sum(len(block["log_odds"]) for block in blocks)
+        return np.array([len({block["rows"] for block in blocks}), len(blocks), n_log_odds])
+
+    noted = noting_partitions(monkeypatch, measure)
+    validation.ablate_groups(rows, Fit(BoostingSettings(1), HOLDOUT_START), 0)
+    n_files, n_blocks, n_log_odds = noted[0]
+    assert 0 < 8 * n_files == n_blocks == n_log_odds
