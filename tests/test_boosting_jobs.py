@@ -165,6 +165,19 @@ def noting_partitions(monkeypatch, measure):
     return noted
 
 
+def test_a_partition_returns_its_counts_in_few_bytes(rows, many_blocks, monkeypatch):
+    widths, add_sums = set(), boosting._add_sums
+
+    def noting_widths(some, more):
+        widths.update(sums[0].itemsize for sums in more.values())
+        return add_sums(some, more)
+
+    fit = Fit(BoostingSettings(1), HOLDOUT_START)
+    plain = fit_booster(rows, fit)
+    monkeypatch.setattr(boosting, "_add_sums", noting_widths)
+    assert same_trees(plain, fit_booster(rows, fit)) and min(widths) <= 2
+
+
 def test_a_year_of_a_backtest_fills_only_its_share_of_the_partitions(spark, rows, monkeypatch):
     monkeypatch.setattr(boosting, "BLOCK_ROWS", 1500)
     met = noting_partitions(monkeypatch, lambda own: len({tuple(b["log_odds"]) for b in own}))
