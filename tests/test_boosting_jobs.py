@@ -165,6 +165,15 @@ def noting_partitions(monkeypatch, measure):
     return noted
 
 
+def test_with_a_mounted_folder_tasks_are_handed_only_the_log_odds(rows, many_blocks, monkeypatch):
+    fit = Fit(replace(SETTINGS, subsample=0.8), date.max, 1.37, MODEL_INPUTS[1:])
+    sizes = noting_partitions(monkeypatch, lambda blocks: len(pickle.dumps(blocks)))
+    mapped = fit_booster(rows, fit)
+    assert max(sizes) < 9 * rows.count()
+    monkeypatch.setattr(boosting, "mounted_path", lambda *_: None)
+    assert same_trees(mapped, fit_booster(rows, fit)) and max(sizes) > 50 * rows.count()
+
+
 def test_a_partition_returns_its_counts_in_few_bytes(rows, many_blocks, monkeypatch):
     widths, add_sums = set(), boosting._add_sums
 
