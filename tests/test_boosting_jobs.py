@@ -223,3 +223,16 @@ def test_boosters_share_saved_rows_in_blocks_of_their_own(rows, many_blocks, mon
     validation.ablate_groups(rows, Fit(BoostingSettings(1), HOLDOUT_START), 0)
     n_files, n_blocks, n_log_odds = noted[0]
     assert 0 < 8 * n_files == n_blocks == n_log_odds
+
+
+def test_no_booster_of_an_ensemble_copies_its_rows_to_tasks(
+    rows, many_blocks, output_dir, monkeypatch
+):
+    def measure(blocks):
+        n_log_odds = sum(len(own) for block in blocks for own in block["log_odds"].values())
+        return np.array([len(pickle.dumps(blocks)), n_log_odds])
+
+    noted, stump = noting_partitions(monkeypatch, measure), BoostingSettings(1, max_depth=1)
+    recipe = replace(TINY_RECIPE, weighted=stump, candidates=(stump,), histogram=stump)
+    training.train(rows, output_dir, recipe)
+    assert len(noted) == 4 and all(n_bytes < 9 * n_log_odds for n_bytes, n_log_odds in noted)
