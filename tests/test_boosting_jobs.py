@@ -236,3 +236,22 @@ def test_no_booster_of_an_ensemble_copies_its_rows_to_tasks(
     recipe = replace(TINY_RECIPE, weighted=stump, candidates=(stump,), histogram=stump)
     training.train(rows, output_dir, recipe)
     assert len(noted) == 4 and all(n_bytes < 9 * n_log_odds for n_bytes, n_log_odds in noted)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_as_many_candidates_as_blocks_take_no_job_per_level(spark, rows, monkeypatch, is_mounted):
+    candidates = [SETTINGS, replace(SETTINGS, subsample=0.8), replace(SETTINGS, max_depth=4)]
+    fits = [Fit(settings, HOLDOUT_START, 1.37) for settings in candidates]
+    in_one = fit_boosters(rows, fits)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 5000)
+    if not is_mounted:
+        monkeypatch.setattr(boosting, "mounted_path", lambda *_: None)
+    with fewer_jobs_than(spark, 10):
+        assert all(map(same_trees, in_one, fit_boosters(rows, fits)))
+
+
+def test_no_task_gets_a_set_larger_than_a_partition(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "PARTITION_ROWS", 5000)
+    filled = noting_partitions(monkeypatch, bool)
+    fit_booster(rows, Fit(BoostingSettings(1), HOLDOUT_START))
+    assert filled[0] >= 3
