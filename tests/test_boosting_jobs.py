@@ -255,3 +255,31 @@ def test_no_task_gets_a_set_larger_than_a_partition(rows, monkeypatch):
     filled = noting_partitions(monkeypatch, bool)
     fit_booster(rows, Fit(BoostingSettings(1), HOLDOUT_START))
     assert filled[0] >= 3
+
+
+def test_the_years_of_a_backtest_are_binned_in_one_scan(rows, monkeypatch, capsys):
+    deal = type(rows).repartitionById
+
+    def explaining(binned, *arguments):
+        binned.explain()
+        return deal(binned, *arguments)
+
+    monkeypatch.setattr(type(rows), "repartitionById", explaining)
+    assert validation.backtest(rows, BoostingSettings(1)).count() == 7
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_a_backtest_counts_the_rows_of_a_recurring_level_once(rows, many_blocks, monkeypatch):
+    counted_at_roots, summed = [], boosting._summed
+
+    def noting_counts(blocks, n_partitions, requests):
+        sums = summed(blocks, n_partitions, requests)
+        counted_at_roots.extend(sums[no][0].any() for no in sums if not requests[no]["splits"])
+        return sums
+
+    monkeypatch.setattr(boosting, "_summed", noting_counts)
+    settings = BoostingSettings(4, max_depth=2)
+    years = sorted(validation.backtest(rows, settings).collect())
+    assert counted_at_roots == [True] * len(years) + [False] * 3 * len(years)
+    monkeypatch.setattr("petrichor.models.booster._KEPT_COUNT_BYTES", 0)
+    assert sorted(validation.backtest(rows, settings).collect()) == years
