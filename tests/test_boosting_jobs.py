@@ -8,6 +8,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from petrichor.columns import LABEL, MODEL_INPUTS
@@ -283,3 +284,20 @@ def test_a_backtest_counts_the_rows_of_a_recurring_level_once(rows, many_blocks,
     assert counted_at_roots == [True] * len(years) + [False] * 3 * len(years)
     monkeypatch.setattr("petrichor.models.booster._KEPT_COUNT_BYTES", 0)
     assert sorted(validation.backtest(rows, settings).collect()) == years
+
+
+def test_only_large_sums_of_many_partitions_are_shuffled(rows, monkeypatch):
+    reduced, tree_reduce = [], RDD.treeReduce
+
+    def noting_reduction(sums, *arguments):
+        reduced.append(sums.getNumPartitions())
+        return tree_reduce(sums, *arguments)
+
+    small = Fit(BoostingSettings(1, max_depth=1), HOLDOUT_START)
+    large = Fit(BoostingSettings(1, max_depth=1, max_bins=1000), HOLDOUT_START)
+    in_one = fit_boosters(rows, [small, large])
+    monkeypatch.setattr(RDD, "treeReduce", noting_reduction)
+    monkeypatch.setattr(boosting, "PARTITION_ROWS", 2000)
+    monkeypatch.setattr(boosting, "FAN_IN", 6)
+    assert same_trees(in_one[0], fit_booster(rows, small)) and not reduced
+    assert same_trees(in_one[1], fit_booster(rows, large)) and reduced
